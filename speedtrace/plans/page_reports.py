@@ -16,7 +16,8 @@ from pyspark.sql.window import Window
 from speedtrace import POINT_TTL
 from speedtrace.functions.stats import nearest_rank
 from speedtrace.functions.urls import series_key
-from speedtrace.operators.reshape import melt_metrics
+from speedtrace.functions.numbers import strict_long
+from speedtrace.operators.reshape import as_text, melt_metrics
 
 PERFORMANCE_METRICS = ("ttfb", "firstPaint", "domInteractive", "domContentLoaded", "speedIndex",
                        "largestContentfulPaint", "pageLoadTime", "fullyLoaded", "cumulativeLayoutShift",
@@ -38,21 +39,27 @@ def _day(seconds: Column) -> Column:
     return F.to_date(F.timestamp_seconds(seconds))
 
 
-def page_report_points(reports: DataFrame) -> DataFrame:
+def page_report_points(reports: DataFrame, timestamp_as_text: bool = False) -> DataFrame:
     """Points of typed page reports: 22 per report with a timestamp (10 timings,
-    8 asset metrics, timestamp, runId, testPlanId, resultLink_<runId>)."""
-    kept = reports.where(F.col("timestamp").isNotNull())
+    8 asset metrics, timestamp, runId, testPlanId, resultLink_<runId>).
+
+    With ``timestamp_as_text`` the time is read as strict integer text (for
+    inferred schemas, where it may arrive as a digit string); otherwise it is
+    a 64-bit integer column."""
+    seconds = strict_long(F.col("timestamp").cast("string")) if timestamp_as_text else F.col("timestamp")
+    kept = reports.where(seconds.isNotNull())
     tag_fields = [f.name for f in kept.schema["tags"].dataType.fields] if isinstance(
         kept.schema["tags"].dataType, T.StructType) else []
     items = []
+    tag_types = {f.name: f.dataType for f in kept.schema["tags"].dataType.fields} if tag_fields else {}
     for n in tag_fields:
         if n in ("url", "projectName"):
             continue
-        items += [F.lit(n), F.col("tags").getField(n).cast("string")]
+        items += [F.lit(n), as_text(F.col("tags").getField(n), tag_types[n])]
     items += [F.lit("url"), series_key(F.col("url")), F.lit("projectName"), F.col("projectName")]
     tags = F.map_filter(F.create_map(*items), lambda k, v: v.isNotNull())
     return melt_metrics(
-        kept, timestamp=F.try_multiply(F.col("timestamp"), F.lit(1000)), tags=tags,
+        kept, timestamp=F.try_multiply(seconds, F.lit(1000)), tags=tags,
         expand=("performance", "asset"), exclude=("url", "tags", "projectName"),
         suffix_by={"resultLink": "runId"}, ttl=POINT_TTL,
     )
