@@ -76,20 +76,37 @@ def page_tags(reports: DataFrame) -> Column:
     return F.map_concat(base, extra)
 
 
-def _group_entries(group: str, order: int) -> Column:
-    kept = F.map_filter(F.coalesce(F.col(group), _EMPTY_MAP), lambda k, v: ~k.isin(*EXCLUDED_METRICS))
-    return F.transform(
-        F.map_entries(kept),
-        lambda e: F.struct(e["key"].alias("name"), e["value"].alias("value"), F.lit(order).alias("src")),
-    )
-
-
-def _top_entries() -> Column:
+def _top_metrics() -> Column:
+    """The top-level metrics of a report as a map: timestamp, runId, testPlanId, resultLink_<runId>."""
     f = F.col("f")
-    items = [F.struct(F.lit(n).alias("name"), f[n].alias("value"), F.lit(2).alias("src")) for n in TOP_METRICS]
-    link = F.concat(F.lit("resultLink_"), F.coalesce(f["runId"], F.lit("0")))
-    items.append(F.struct(link.alias("name"), f["resultLink"].alias("value"), F.lit(2).alias("src")))
-    return F.array(*items)
+    items: list[Column] = []
+    for n in TOP_METRICS:
+        items += [F.lit(n), f[n]]
+    items += [F.concat(F.lit("resultLink_"), F.coalesce(f["runId"], F.lit("0"))), f["resultLink"]]
+    return F.create_map(*items)
+
+
+def _explode_points(reports: DataFrame, keep: tuple[str, ...], tags: Column, seconds: Column) -> DataFrame:
+    """One row per point: explode the (group, map) pairs, then the map entries.
+
+    Two plain generators and a filter stay in whole-stage code generation;
+    the tag map is built once per report, before the explode."""
+    groups = F.array(
+        F.struct(F.lit(0).alias("src"), F.col("performance").alias("m")),
+        F.struct(F.lit(1).alias("src"), F.col("asset").alias("m")),
+        F.struct(F.lit(2).alias("src"), _top_metrics().alias("m")),
+    )
+    per_group = reports.select(
+        *keep, F.try_multiply(seconds, F.lit(1000)).alias("timestamp"), tags.alias("tags"),
+        F.explode(groups).alias("g"),
+    )
+    pts = per_group.select(*keep, "timestamp", "tags", F.col("g.src").alias("src"),
+                           F.explode("g.m").alias("name", "value")) \
+        .where((F.col("src") == 2) | ~F.col("name").isin(*EXCLUDED_METRICS))
+    return pts.select(
+        *keep, "name", F.coalesce(series_key(F.col("value")), F.lit("")).alias("value"), "timestamp", "tags",
+        F.lit(POINT_TTL).cast("int").alias("ttl"), "src",
+    )
 
 
 def page_point_rows(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -98,21 +115,7 @@ def page_point_rows(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     reports = page_reports_from_messages(records)
     seconds = report_seconds(reports)
     admitted = reports.where(seconds.isNotNull())
-    entries = F.concat(_group_entries("performance", 0), _group_entries("asset", 1), _top_entries())
-    return admitted.select(
-        *keep,
-        F.try_multiply(seconds, F.lit(1000)).alias("timestamp"),
-        page_tags(admitted).alias("tags"),
-        F.inline(entries),
-    ).select(
-        *keep,
-        "name",
-        F.coalesce(series_key(F.col("value")), F.lit("")).alias("value"),
-        "timestamp",
-        "tags",
-        F.lit(POINT_TTL).cast("int").alias("ttl"),
-        "src",
-    )
+    return _explode_points(admitted, keep, page_tags(admitted), seconds)
 
 
 def page_points(records: DataFrame) -> DataFrame:
@@ -139,23 +142,12 @@ def page_points_with_plan_tags(records: DataFrame, plans: DataFrame) -> DataFram
         ).alias("_plan_tags"),
     )
     joined = admitted.join(catalog, "_plan", "left")
-    entries = F.concat(_group_entries("performance", 0), _group_entries("asset", 1), _top_entries())
     plan_tags = F.coalesce(F.col("_plan_tags"), _EMPTY_MAP)
     tags = F.map_concat(
         F.map_filter(page_tags(joined), lambda k, v: ~F.array_contains(F.map_keys(plan_tags), k)),
         plan_tags,
     )
-    return joined.select(
-        F.try_multiply(seconds, F.lit(1000)).alias("timestamp"),
-        tags.alias("tags"),
-        F.inline(entries),
-    ).select(
-        "name",
-        F.coalesce(series_key(F.col("value")), F.lit("")).alias("value"),
-        "timestamp",
-        "tags",
-        F.lit(POINT_TTL).cast("int").alias("ttl"),
-    )
+    return _explode_points(joined, (), tags, seconds).select(*POINT_COLUMNS)
 
 
 def page_message_rejects(records: DataFrame) -> DataFrame:
