@@ -38,7 +38,8 @@ DECLARED_ASSET = ("requests", "transferSize", "contentSize", "imageBytes", "scri
                   "fontBytes", "thirdPartyRequests")
 DECLARED_TAGS = ("browser", "region", "device", "connectivity", "location")
 
-_EMPTY_MAP = F.create_map().cast("map<string,string>")
+def _empty_map():
+    return F.create_map().cast("map<string,string>")
 
 
 def page_reports_from_messages(records: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def report_seconds(reports: DataFrame) -> Column:
 def page_tags(reports: DataFrame) -> Column:
     """Tags: non-null fields of ``tags`` except url and projectName, then the URL
     series key and the project when non-null."""
-    base = F.map_filter(F.coalesce(F.col("tags"), _EMPTY_MAP),
+    base = F.map_filter(F.coalesce(F.col("tags"), _empty_map()),
                         lambda k, v: v.isNotNull() & ~k.isin(*TAG_OVERRIDES))
     extra = F.map_filter(
         F.create_map(F.lit("url"), series_key(F.col("f")["url"]), F.lit("projectName"), F.col("f")["projectName"]),
@@ -142,7 +143,7 @@ def page_points_with_plan_tags(records: DataFrame, plans: DataFrame) -> DataFram
         ).alias("_plan_tags"),
     )
     joined = admitted.join(catalog, "_plan", "left")
-    plan_tags = F.coalesce(F.col("_plan_tags"), _EMPTY_MAP)
+    plan_tags = F.coalesce(F.col("_plan_tags"), _empty_map())
     tags = F.map_concat(
         F.map_filter(page_tags(joined), lambda k, v: ~F.array_contains(F.map_keys(plan_tags), k)),
         plan_tags,

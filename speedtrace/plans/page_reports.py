@@ -28,7 +28,8 @@ TIMING_ORDER = ("ttfb", "firstPaint", "domInteractive", "domContentLoaded", "pag
 MILLIS_THRESHOLD = 100_000_000_000
 """A report time above this is milliseconds, not seconds."""
 
-PLT = F.col("performance.pageLoadTime")
+def _plt() -> Column:
+    return F.col("performance.pageLoadTime")
 
 
 def _series(df: DataFrame) -> DataFrame:
@@ -95,25 +96,25 @@ def latest_report_per_page(reports: DataFrame) -> DataFrame:
     """Latest result per (plan, page series) and how many reports the pair has."""
     r = _series(reports.where(F.col("testPlanId").isNotNull() & F.col("url").isNotNull()
                               & F.col("timestamp").isNotNull()))
-    order = F.struct("timestamp", "runId", PLT.alias("plt"))
+    order = F.struct("timestamp", "runId", _plt().alias("plt"))
     agg = r.groupBy("testPlanId", "series_url").agg(
-        F.max_by(F.struct("timestamp", "runId", PLT.alias("pageLoadTime")), order).alias("_l"),
+        F.max_by(F.struct("timestamp", "runId", _plt().alias("pageLoadTime")), order).alias("_l"),
         F.count(F.lit(1)).alias("reports"))
     return agg.select("testPlanId", "series_url", "_l.timestamp", "_l.runId", "_l.pageLoadTime", "reports")
 
 
 def page_load_daily_percentiles(reports: DataFrame) -> DataFrame:
     """Exact nearest-rank p50 and p95 of page load time per plan, page series and day."""
-    r = _series(reports.where(PLT.isNotNull() & F.col("timestamp").isNotNull())) \
-        .select("testPlanId", "series_url", _day(F.col("timestamp")).alias("day"), PLT.alias("plt"))
+    r = _series(reports.where(_plt().isNotNull() & F.col("timestamp").isNotNull())) \
+        .select("testPlanId", "series_url", _day(F.col("timestamp")).alias("day"), _plt().alias("plt"))
     return r.groupBy("testPlanId", "series_url", "day").agg(
         F.count(F.lit(1)).alias("n"), nearest_rank("plt", 0.5).alias("p50"), nearest_rank("plt", 0.95).alias("p95"))
 
 
 def page_load_percentiles_approx(reports: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Approximate daily p50 and p95 of page load time per plan (rank error about n / accuracy)."""
-    r = reports.where(F.col("testPlanId").isNotNull() & F.col("timestamp").isNotNull() & PLT.isNotNull()) \
-        .select("testPlanId", _day(F.col("timestamp")).alias("day"), PLT.alias("plt"))
+    r = reports.where(F.col("testPlanId").isNotNull() & F.col("timestamp").isNotNull() & _plt().isNotNull()) \
+        .select("testPlanId", _day(F.col("timestamp")).alias("day"), _plt().alias("plt"))
     agg = r.groupBy("testPlanId", "day").agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx("plt", [0.5, 0.95], accuracy).alias("_q"))
@@ -122,12 +123,12 @@ def page_load_percentiles_approx(reports: DataFrame, accuracy: int = 1000) -> Da
 
 def page_host_path_rollup(reports: DataFrame) -> DataFrame:
     """Reports and median load time by host and path, with host subtotals and a grand total."""
-    r = _series(reports.where(F.col("url").isNotNull() & PLT.isNotNull()))
+    r = _series(reports.where(F.col("url").isNotNull() & _plt().isNotNull()))
     slash = F.instr("series_url", "/")
     rows = r.select(
         F.when(slash > 0, F.substring("series_url", F.lit(1), slash - 1)).otherwise(F.col("series_url")).alias("host"),
         F.when(slash > 0, F.substring("series_url", slash, F.lit(2147483647))).otherwise(F.lit("")).alias("path"),
-        PLT.alias("plt"))
+        _plt().alias("plt"))
     agg = rows.rollup("host", "path").agg(
         F.grouping_id("host", "path").alias("level"), F.count(F.lit(1)).alias("reports"),
         nearest_rank("plt", 0.5).alias("p50"))
@@ -137,8 +138,8 @@ def page_host_path_rollup(reports: DataFrame) -> DataFrame:
 def cross_browser_gap(reports: DataFrame, min_reports: int = 3) -> DataFrame:
     """Per (plan, page series): fastest and slowest browser by median load time and the gap."""
     r = _series(reports.where(F.col("testPlanId").isNotNull() & F.col("url").isNotNull()
-                              & F.col("tags.browser").isNotNull() & PLT.isNotNull()))
-    per = r.select("testPlanId", "series_url", F.col("tags.browser").alias("browser"), PLT.alias("plt")) \
+                              & F.col("tags.browser").isNotNull() & _plt().isNotNull()))
+    per = r.select("testPlanId", "series_url", F.col("tags.browser").alias("browser"), _plt().alias("plt")) \
         .groupBy("testPlanId", "series_url", "browser").agg(
             F.count(F.lit(1)).alias("n"), nearest_rank("plt", 0.5).alias("p50")) \
         .where(F.col("n") >= min_reports)
@@ -152,8 +153,8 @@ def cross_browser_gap(reports: DataFrame, min_reports: int = 3) -> DataFrame:
 
 def slowest_pages_topk(reports: DataFrame, k: int = 10) -> DataFrame:
     """Per project, the ``k`` page series with the largest median load time."""
-    r = _series(reports.where(F.col("projectName").isNotNull() & F.col("url").isNotNull() & PLT.isNotNull()))
-    per = r.select("projectName", "series_url", PLT.alias("plt")).groupBy("projectName", "series_url").agg(
+    r = _series(reports.where(F.col("projectName").isNotNull() & F.col("url").isNotNull() & _plt().isNotNull()))
+    per = r.select("projectName", "series_url", _plt().alias("plt")).groupBy("projectName", "series_url").agg(
         F.count(F.lit(1)).alias("reports"), nearest_rank("plt", 0.5).alias("p50"))
     w = Window.partitionBy("projectName").orderBy(F.col("p50").desc(), F.col("series_url").asc())
     return per.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k) \
@@ -163,7 +164,7 @@ def slowest_pages_topk(reports: DataFrame, k: int = 10) -> DataFrame:
 def page_run_summary(reports: DataFrame) -> DataFrame:
     """One row per run: plan, volume, pages covered, time span and central load time."""
     r = _series(reports.where(F.col("runId").isNotNull()))
-    return r.select("runId", "testPlanId", "series_url", "timestamp", PLT.alias("plt"),
+    return r.select("runId", "testPlanId", "series_url", "timestamp", _plt().alias("plt"),
                     F.col("performance.fullyLoaded").alias("fl")).groupBy("runId").agg(
         F.min("testPlanId").alias("testPlanId"),
         F.count(F.lit(1)).alias("reports"),
@@ -177,8 +178,8 @@ def page_run_summary(reports: DataFrame) -> DataFrame:
 def page_run_regression(reports: DataFrame, threshold: float = 0.2) -> DataFrame:
     """Each run's median load time per page compared with the previous run of the same plan and page."""
     r = _series(reports.where(F.col("testPlanId").isNotNull() & F.col("url").isNotNull() & F.col("runId").isNotNull()
-                              & F.col("timestamp").isNotNull() & PLT.isNotNull()))
-    runs = r.select("testPlanId", "series_url", "runId", "timestamp", PLT.alias("plt")) \
+                              & F.col("timestamp").isNotNull() & _plt().isNotNull()))
+    runs = r.select("testPlanId", "series_url", "runId", "timestamp", _plt().alias("plt")) \
         .groupBy("testPlanId", "series_url", "runId").agg(
             F.min("timestamp").alias("run_start"), nearest_rank("plt", 0.5).alias("p50"))
     w = Window.partitionBy("testPlanId", "series_url").orderBy("run_start", "runId")
@@ -229,8 +230,8 @@ def anomaly_zscore_flags(reports: DataFrame, history: int = 20, min_history: int
     """Page loads slower than mean + z * (population) standard deviation of the
     previous ``history`` loads of the same plan and page series."""
     r = _series(reports.where(F.col("testPlanId").isNotNull() & F.col("url").isNotNull()
-                              & F.col("timestamp").isNotNull() & PLT.isNotNull())) \
-        .select("testPlanId", "series_url", "timestamp", "runId", PLT.alias("pageLoadTime"))
+                              & F.col("timestamp").isNotNull() & _plt().isNotNull())) \
+        .select("testPlanId", "series_url", "timestamp", "runId", _plt().alias("pageLoadTime"))
     w = Window.partitionBy("testPlanId", "series_url") \
         .orderBy(F.col("timestamp"), F.col("runId").asc_nulls_first(), F.col("pageLoadTime")) \
         .rowsBetween(-history, -1)
@@ -286,10 +287,74 @@ def orphan_reports(reports: DataFrame, plans: DataFrame) -> DataFrame:
 def sla_breaches(reports: DataFrame, plans: DataFrame) -> DataFrame:
     """Daily share of page loads above the plan's load-time target."""
     cat = plans.where(F.col("slaLoadMs").isNotNull()).select("testPlanId", "slaLoadMs")
-    r = reports.where(F.col("timestamp").isNotNull() & PLT.isNotNull()) \
-        .select("testPlanId", _day(F.col("timestamp")).alias("day"), PLT.alias("plt"))
+    r = reports.where(F.col("timestamp").isNotNull() & _plt().isNotNull()) \
+        .select("testPlanId", _day(F.col("timestamp")).alias("day"), _plt().alias("plt"))
     j = r.join(cat, "testPlanId")
     agg = j.groupBy("testPlanId", "day").agg(
         F.first("slaLoadMs").alias("sla_ms"), F.count(F.lit(1)).alias("reports"),
         F.count_if(F.col("plt") > F.col("slaLoadMs")).alias("breaches"))
     return agg.withColumn("breach_rate", F.col("breaches") / F.col("reports"))
+
+
+# Reference SQL (DuckDB dialect) stating what some of the jobs above return,
+# computed straight from the page_reports and test_plans tables.  The series
+# key and nearest-rank percentiles are spelled out in plain SQL.
+
+_SERIES_URL_SQL = """
+CASE WHEN strpos(url, 'http://') = 0 THEN url
+     WHEN strpos(rest, ':') <= 1 THEN rest
+     ELSE substr(rest, 1, strpos(rest, ':') - 1)
+          || CASE WHEN strpos(rest, '/') > 0 THEN substr(rest, strpos(rest, '/')) ELSE '' END
+END"""
+
+_WITH_REST = "substr(url, strpos(url, 'http://') + 7) AS rest"
+
+URL_SERIES_KEYS_SQL = f"""
+SELECT url, {_SERIES_URL_SQL} AS series_url, reports
+FROM (SELECT url, {_WITH_REST}, count(*) AS reports FROM page_reports WHERE url IS NOT NULL GROUP BY url)
+"""
+
+PAGE_LOAD_DAILY_PERCENTILES_SQL = f"""
+SELECT testPlanId, series_url, day, count(*) AS n,
+       list_sort(list(plt))[CAST(ceil(0.5 * count(*)) AS BIGINT)] AS p50,
+       list_sort(list(plt))[CAST(ceil(0.95 * count(*)) AS BIGINT)] AS p95
+FROM (SELECT testPlanId, {_SERIES_URL_SQL} AS series_url,
+             DATE '1970-01-01' + CAST(floor("timestamp" / 86400) AS INTEGER) AS day,
+             performance.pageLoadTime AS plt
+      FROM (SELECT *, {_WITH_REST} FROM page_reports)
+      WHERE "timestamp" IS NOT NULL AND performance.pageLoadTime IS NOT NULL)
+GROUP BY testPlanId, series_url, day
+"""
+
+PAGE_RUN_SUMMARY_SQL = f"""
+SELECT runId, min(testPlanId) AS testPlanId, count(*) AS reports,
+       count(DISTINCT CASE WHEN url IS NOT NULL THEN {_SERIES_URL_SQL} END) AS pages,
+       min("timestamp") AS first_ts, max("timestamp") AS last_ts,
+       list_sort(list(performance.pageLoadTime))[CAST(ceil(0.5 * count(performance.pageLoadTime)) AS BIGINT)]
+           AS p50_load,
+       max(performance.fullyLoaded) AS max_fully_loaded
+FROM (SELECT *, {_WITH_REST} FROM page_reports)
+WHERE runId IS NOT NULL
+GROUP BY runId
+"""
+
+ORPHAN_REPORTS_SQL = """
+SELECT r.testPlanId,
+       CASE WHEN r.testPlanId IS NULL THEN 'no_plan_id'
+            WHEN p.testPlanId IS NULL THEN 'unknown_plan'
+            ELSE 'inactive_plan' END AS reason,
+       r.reports
+FROM (SELECT testPlanId, count(*) AS reports FROM page_reports GROUP BY testPlanId) r
+LEFT JOIN test_plans p ON r.testPlanId = p.testPlanId
+WHERE r.testPlanId IS NULL OR p.testPlanId IS NULL OR NOT p.active
+"""
+
+SLA_BREACHES_SQL = """
+SELECT r.testPlanId, DATE '1970-01-01' + CAST(floor(r."timestamp" / 86400) AS INTEGER) AS day,
+       any_value(p.slaLoadMs) AS sla_ms, count(*) AS reports,
+       count(*) FILTER (WHERE r.performance.pageLoadTime > p.slaLoadMs) AS breaches,
+       count(*) FILTER (WHERE r.performance.pageLoadTime > p.slaLoadMs) / count(*) AS breach_rate
+FROM page_reports r JOIN test_plans p ON r.testPlanId = p.testPlanId
+WHERE p.slaLoadMs IS NOT NULL AND r."timestamp" IS NOT NULL AND r.performance.pageLoadTime IS NOT NULL
+GROUP BY 1, 2
+"""
