@@ -226,9 +226,48 @@ def session_runs(reports: DataFrame, gap_seconds: int = 1800, chunk_seconds: int
 
 
 def anomaly_zscore_flags(reports: DataFrame, history: int = 20, min_history: int = 5,
-                         z: float = 3.0) -> DataFrame:
+                         z: float = 3.0, chunk_seconds: int = 86400) -> DataFrame:
     """Page loads slower than mean + z * (population) standard deviation of the
-    previous ``history`` loads of the same plan and page series."""
+    previous ``history`` loads of the same plan and page series.
+
+    Skew-safe: each series is cut into day chunks that are ranked in
+    parallel; a chunk also receives, as halo rows, the ``history`` rows just
+    before it (located through per-chunk counts), so the rolling baseline is
+    exact while no task ever sorts a whole series."""
+    key = ["testPlanId", "series_url"]
+    r = _series(reports.where(F.col("testPlanId").isNotNull() & F.col("url").isNotNull()
+                              & F.col("timestamp").isNotNull() & _plt().isNotNull())) \
+        .select(*key, "timestamp", "runId", _plt().alias("pageLoadTime")) \
+        .withColumn("chunk", F.floor(F.col("timestamp") / chunk_seconds))
+    order = [F.col("timestamp"), F.col("runId").asc_nulls_first(), F.col("pageLoadTime")]
+    local = r.withColumn("_local", F.row_number().over(Window.partitionBy(*key, "chunk").orderBy(*order)))
+    sizes = r.groupBy(*key, "chunk").agg(F.count(F.lit(1)).alias("_n"))
+    before = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(
+        Window.partitionBy(*key).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    indexed = local.join(before.select(*key, "chunk", "_before", "_n"), [*key, "chunk"]) \
+        .withColumn("_i", F.col("_before") + F.col("_local"))
+    # Halo: the last `history` rows of a chunk may precede any later chunk's start by less than `history`.
+    starts = before.select(*key, F.col("chunk").alias("_target"), F.col("_before").alias("_start"))
+    tail = indexed.where(F.col("_local") > F.col("_n") - history).select(*key, "chunk", "_i", "pageLoadTime")
+    halo = tail.join(starts, key).where(
+        (F.col("_target") > F.col("chunk")) & (F.col("_i") > F.col("_start") - history) & (F.col("_i") <= F.col("_start"))
+    ).select(*key, F.col("_target").alias("chunk"), "_i", "pageLoadTime",
+             F.lit(None).cast("bigint").alias("timestamp"), F.lit(None).cast("bigint").alias("runId"),
+             F.lit(True).alias("_halo"))
+    own = indexed.select(*key, "chunk", "_i", "pageLoadTime", "timestamp", "runId", F.lit(False).alias("_halo"))
+    w = Window.partitionBy(*key, "chunk").orderBy("_i").rowsBetween(-history, -1)
+    b = own.unionByName(halo) \
+        .withColumn("_count", F.count("pageLoadTime").over(w)) \
+        .withColumn("baseline_mean", F.avg("pageLoadTime").over(w)) \
+        .withColumn("baseline_sd", F.stddev_pop("pageLoadTime").over(w))
+    return b.where(~F.col("_halo") & (F.col("_count") >= min_history)
+                   & (F.col("pageLoadTime") > F.col("baseline_mean") + z * F.col("baseline_sd"))) \
+        .select(*key, "timestamp", "runId", "pageLoadTime", "baseline_mean", "baseline_sd")
+
+
+def anomaly_zscore_flags_single_window(reports: DataFrame, history: int = 20, min_history: int = 5,
+                                       z: float = 3.0) -> DataFrame:
+    """The same flags with one window per series (for small data and as a check)."""
     r = _series(reports.where(F.col("testPlanId").isNotNull() & F.col("url").isNotNull()
                               & F.col("timestamp").isNotNull() & _plt().isNotNull())) \
         .select("testPlanId", "series_url", "timestamp", "runId", _plt().alias("pageLoadTime"))
