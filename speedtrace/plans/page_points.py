@@ -167,20 +167,29 @@ def page_message_rejects(records: DataFrame) -> DataFrame:
     return rejects.dropDuplicates(["topic", "partition", "offset"])
 
 
+def tag_set_key(tags: Column) -> Column:
+    """A map compared by its entries, as text: JSON of the key-sorted entries.
+
+    Text keys hash and compare faster than arrays of structs, and
+    ``tags_from_key`` turns the key back into the map."""
+    return F.to_json(F.array_sort(F.map_entries(tags)))
+
+
+def tags_from_key(key: Column) -> Column:
+    """The tag map spelled by ``tag_set_key``."""
+    return F.map_from_entries(F.from_json(key, "array<struct<key: string, value: string>>"))
+
+
 def point_store_state(records: DataFrame) -> DataFrame:
     """What the time-series store holds after the stream: one value per
     (name, tags, timestamp), from the point of the latest record (broker time,
-    partition, offset); within one record the asset field beats performance.
-
-    Tag maps are compared by their entries, so the key uses the sorted entries."""
+    partition, offset); within one record the asset field beats performance."""
     pts = page_point_rows(records, keep=("broker_time", "partition", "offset"))
-    keyed = pts.withColumn("_tag_key", F.array_sort(F.map_entries("tags")))
-    order = F.struct("broker_time", "partition", "offset", "src")
-    latest = keyed.groupBy("name", "_tag_key", "timestamp").agg(
-        F.max_by(F.struct("value", "tags"), order).alias("_v")
-    )
+    keyed = pts.select("name", "timestamp", "value", tag_set_key(F.col("tags")).alias("_tag_key"),
+                       F.struct("broker_time", "partition", "offset", "src").alias("_order"))
+    latest = keyed.groupBy("name", "_tag_key", "timestamp").agg(F.max_by("value", "_order").alias("value"))
     return latest.select(
-        "name", F.col("_v.tags").alias("tags"), "timestamp", F.col("_v.value").alias("value"),
+        "name", tags_from_key(F.col("_tag_key")).alias("tags"), "timestamp", "value",
         F.lit(POINT_TTL).cast("int").alias("ttl"),
     )
 

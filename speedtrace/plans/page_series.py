@@ -11,12 +11,16 @@ from pyspark.sql.window import Window
 
 from speedtrace.functions.numbers import strict_long
 from speedtrace.functions.urls import series_key
-from speedtrace.plans.page_points import METRIC_GROUPS, page_point_rows, page_reports_from_messages
+from speedtrace.plans.page_points import METRIC_GROUPS, page_point_rows, page_reports_from_messages, tag_set_key
 
 
 def _series_key(tags: str = "tags"):
-    """A map compared by its entries: the key-sorted entry array."""
-    return F.array_sort(F.map_entries(F.col(tags)))
+    """A map compared by its entries (see ``tag_set_key``)."""
+    return tag_set_key(F.col(tags))
+
+
+def _entries(key: str = "k"):
+    return F.from_json(F.col(key), "array<struct<key: string, value: string>>")
 
 
 def series_cardinality_exact(records: DataFrame) -> DataFrame:
@@ -34,7 +38,7 @@ def series_cardinality_exact(records: DataFrame) -> DataFrame:
 def series_cardinality_approx(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct series per project, with exact point counts."""
     pts = page_point_rows(records).select("name", "tags")
-    h = F.xxhash64(F.col("name"), F.to_json(_series_key()))
+    h = F.xxhash64(F.col("name"), _series_key())
     return pts.groupBy(F.col("tags")["projectName"].alias("projectName")).agg(
         F.approx_count_distinct(h, rsd).alias("series"), F.count(F.lit(1)).alias("points"))
 
@@ -46,11 +50,11 @@ def tag_value_catalog(records: DataFrame) -> DataFrame:
     record and per distinct series rather than per point."""
     pts = page_point_rows(records, keep=("partition", "offset")).select("partition", "offset", "name", "tags")
     per_record = pts.groupBy("partition", "offset", _series_key().alias("k")).agg(F.count(F.lit(1)).alias("n"))
-    by_tag = per_record.select("partition", "offset", "n", F.explode("k").alias("e")).groupBy(
+    by_tag = per_record.select("partition", "offset", "n", F.explode(_entries()).alias("e")).groupBy(
         F.col("e.key").alias("tag_key"), F.col("e.value").alias("tag_value")).agg(
         F.sum("n").alias("points"), F.count_distinct("partition", "offset").alias("reports"))
     series = pts.select("name", _series_key().alias("k")).distinct() \
-        .select(F.explode("k").alias("e")).groupBy(
+        .select(F.explode(_entries()).alias("e")).groupBy(
         F.col("e.key").alias("tag_key"), F.col("e.value").alias("tag_value")).agg(F.count(F.lit(1)).alias("series"))
     return by_tag.join(series, ["tag_key", "tag_value"], "left").select(
         "tag_key", "tag_value", "points", "reports", F.coalesce("series", F.lit(0)).cast("bigint").alias("series"))
