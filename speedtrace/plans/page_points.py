@@ -187,7 +187,10 @@ def point_store_state(records: DataFrame) -> DataFrame:
     pts = page_point_rows(records, keep=("broker_time", "partition", "offset"))
     keyed = pts.select("name", "timestamp", "value", tag_set_key(F.col("tags")).alias("_tag_key"),
                        F.struct("broker_time", "partition", "offset", "src").alias("_order"))
-    latest = keyed.groupBy("name", "_tag_key", "timestamp").agg(F.max_by("value", "_order").alias("value"))
+    # The 64-bit hash leads the grouping key so that sorting compares longs, not long texts;
+    # the text key stays in the grouping, so the result is exact.
+    latest = keyed.groupBy(F.xxhash64("name", "_tag_key", "timestamp").alias("_h"), "name", "_tag_key", "timestamp") \
+        .agg(F.max_by("value", "_order").alias("value"))
     return latest.select(
         "name", tags_from_key(F.col("_tag_key")).alias("tags"), "timestamp", "value",
         F.lit(POINT_TTL).cast("int").alias("ttl"),

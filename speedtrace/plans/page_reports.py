@@ -335,7 +335,7 @@ def sla_breaches(reports: DataFrame, plans: DataFrame) -> DataFrame:
     return agg.withColumn("breach_rate", F.col("breaches") / F.col("reports"))
 
 
-# Reference SQL (DuckDB dialect) stating what some of the jobs above return,
+# Plain SQL (DuckDB dialect) stating what some of the jobs above return,
 # computed straight from the page_reports and test_plans tables.  The series
 # key and nearest-rank percentiles are spelled out in plain SQL.
 
