@@ -209,6 +209,10 @@ DECLARED_SCHEMA = (
 )
 """Declared page-report schema: the 18 known metrics, typed; other fields are ignored."""
 
+DECLARED_PERFORMANCE_STRUCT = ", ".join(f"{n} bigint" for n in DECLARED_PERFORMANCE) + ", cumulativeLayoutShift double"
+DECLARED_ASSET_STRUCT = ", ".join(f"{n} bigint" for n in DECLARED_ASSET)
+DECLARED_TAGS_STRUCT = ", ".join(f"{n} string" for n in DECLARED_TAGS)
+
 _FIXED_ORDER = ("ttfb", "firstPaint", "domInteractive", "domContentLoaded", "speedIndex",
                 "largestContentfulPaint", "pageLoadTime", "fullyLoaded", "cumulativeLayoutShift",
                 "interactionToNextPaint")
@@ -218,9 +222,15 @@ def page_points_fixed_schema(records: DataFrame) -> DataFrame:
     """Page points decoded with the declared schema: every admitted report gives
     exactly 22 points; absent, null or unconvertible values give empty text."""
     text = F.when(F.is_valid_utf8(F.col("value").cast("string")), F.col("value").cast("string"))
-    obj = json_map(text)
-    decoded = records.select(obj.alias("_obj"), F.from_json(text, DECLARED_SCHEMA).alias("r")) \
-        .where(F.col("_obj").isNotNull()).select("r.*")
+    top = records.select(json_map(text).alias("f")).where(F.col("f").isNotNull())
+    f = F.col("f")
+    # One parse of the message; only the small group texts are parsed again into the declared structs.
+    decoded = top.select(
+        *[f[n].alias(n) for n in ("timestamp", "runId", "testPlanId", "projectName", "url", "resultLink")],
+        F.from_json(f["performance"], DECLARED_PERFORMANCE_STRUCT).alias("performance"),
+        F.from_json(f["asset"], DECLARED_ASSET_STRUCT).alias("asset"),
+        F.from_json(f["tags"], DECLARED_TAGS_STRUCT).alias("tags"),
+    )
     seconds = strict_long(F.col("timestamp"))
     admitted = decoded.where(seconds.isNotNull())
     items = [F.struct(F.lit(n).alias("name"), F.col("performance")[n].cast("string").alias("value"))
