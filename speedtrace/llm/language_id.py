@@ -22,6 +22,7 @@ from speedtrace.llm.tables import corpus_table
 ORDER = 3
 SAMPLE_DOCS = 2000
 UNKNOWN = "und"
+MOST_BITS = 6.0
 SLICE_BYTES = 2_000_000
 _LETTER = np.isin(np.arange(256), [*range(ord("a"), ord("z") + 1), *range(128, 256)])
 
@@ -190,6 +191,16 @@ def held_out(doc_id: Column, folds: int) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == 2, F.lit(False))
 
 
+def drop_unidentified(docs: DataFrame) -> DataFrame:
+    """The documents in a learned language, with the columns of docs.
+
+    Learns from the language column of docs. Texts without letters go, and so do those that no language codes in fewer
+    than 6 bits a byte, more than random letters take."""
+    own = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_own"), "text")
+    found = identify(own, train(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("bits_per_byte") < MOST_BITS))
+    return found.select("_own.*")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three of four folds of the corpus."""
     docs = corpus_table(spark, folder, "documents").withColumn("held_out", held_out(F.col("doc_id"), 4))

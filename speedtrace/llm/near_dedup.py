@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from speedtrace.llm.components import connected
 from speedtrace.llm.shingles import mixed, shingle_sets
-from speedtrace.llm.tables import corpus_table, stored
+from speedtrace.llm.tables import corpus_table, join_rows, numbered, stored
 
 SIMILARITY = 75  # percent
 BANDS, ROWS = 40, 5
@@ -31,7 +31,6 @@ LOWEST = 4000  # registers of a set of one element, so that truncation at 0 is r
 PIVOT_ROUNDS = 3
 # An estimate from 200 registers is off by 0.03 on average at 0.75, so this loses one true pair in 10^10.
 LEAST_ESTIMATE = 0.55
-BROADCAST_ROWS = 1_000_000
 _FACTORS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -120,11 +119,6 @@ def _similar(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
             .mapInArrow(confirmed, "a long, b long"))
 
 
-def _with_rows(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
-    """Join numbered documents with row numbers: sent to all tasks while they are few, else shuffled."""
-    return docs.join(F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows, "_row", how)
-
-
 def _links(sketched: DataFrame, docs: DataFrame) -> DataFrame:
     """(node, component) of all nodes that are linked with another."""
     entries = _bands(sketched)
@@ -133,7 +127,7 @@ def _links(sketched: DataFrame, docs: DataFrame) -> DataFrame:
     entries = stored(entries.join(shared, "bucket").distinct(), "near-entries")
     first = sketched.join(entries.select("node").distinct(), "node").groupBy("node").agg(F.min("_row").alias("_row"))
     first = stored(first, "near-rows")
-    texts = _with_rows(docs.select("_row", "text"), first, "inner")
+    texts = join_rows(docs.select("_row", "text"), first, "inner")
     nodes = stored(texts.join(sketched.select("_row", "sketch", F.col("n_shingles").alias("size")), "_row").drop("_row"), "near-nodes")
 
     labels = entries.select("node").distinct().withColumn("component", F.col("node"))
@@ -185,12 +179,11 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies, with the columns of docs, which has to be a stored table."""
-    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
-    dropped = stored(group_near_copies(numbered).where("NOT kept").select("_row"), "near-dropped")
-    return _with_rows(numbered, dropped, "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    dropped = stored(group_near_copies(rows).where("NOT kept").select("_row"), "near-dropped")
+    return join_rows(rows, dropped, "left_anti").select(docs.columns)
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """For every document of the corpus: its group of near copies, and whether it stays."""
-    docs = corpus_table(spark, folder, "documents").select("doc_id", "text").withColumn("_row", F.monotonically_increasing_id())
-    return group_near_copies(docs).drop("_row")
+    return group_near_copies(numbered(corpus_table(spark, folder, "documents").select("doc_id", "text"))).drop("_row")

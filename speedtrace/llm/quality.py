@@ -19,10 +19,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speedtrace.llm.tables import corpus_table, stored
+from speedtrace.llm.shingles import shingle_sets
+from speedtrace.llm.tables import corpus_table, join_rows, numbered, stored
 
 SAMPLE_DOCS = 20_000
 MIN_DOCS = 10
+TELLING = 0.9
 MAX_TRAITS = 20_000
 TARGETS = ("low", "toxic")
 REJECT_FROM = 0.5
@@ -42,8 +44,10 @@ def word_traits(word: str) -> set[str]:
     return traits
 
 
-def _documents(texts: pa.Array) -> Iterator[tuple[int, list[str], np.ndarray, np.ndarray, list[str]]]:
-    """For some texts at a time: index of the first, distinct words, each text's words by number, offsets, trait of repetition."""
+def _documents(texts: pa.Array) -> Iterator[tuple[int, list[str], np.ndarray, np.ndarray, list[tuple[str, str]]]]:
+    """For some texts at a time: index of the first, distinct words, each text's words by number, offsets, traits of repetition.
+
+    These are the share of distinct words, and that of words equal to the one before, both in tenths."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
     at = 0
@@ -56,7 +60,9 @@ def _documents(texts: pa.Array) -> Iterator[tuple[int, list[str], np.ndarray, np
         sizes = np.diff(offsets)
         pairs = np.unique(np.repeat(np.arange(len(sizes)), sizes) << 32 | codes)
         kinds = np.bincount(pairs >> 32, minlength=len(sizes))
-        repeats = [f"distinct {int(np.log2(n + 1))} {10 * k // n}" if n else "empty" for n, k in zip(sizes.tolist(), kinds.tolist())]
+        again = np.concatenate([[0], np.cumsum(np.append(False, codes[1:] == codes[:-1]))])[offsets] if len(codes) else offsets
+        repeats = [(f"distinct {10 * k // n}", f"again {10 * a // n}") if n else ("empty", "empty")
+                   for n, k, a in zip(sizes.tolist(), kinds.tolist(), np.diff(again).tolist())]
         yield at, coded.dictionary.to_pylist(), codes, offsets, repeats
         at = to
 
@@ -64,8 +70,13 @@ def _documents(texts: pa.Array) -> Iterator[tuple[int, list[str], np.ndarray, np
 def learn_traits(labelled: DataFrame) -> dict[str, dict[str, float]]:
     """For each target, the log odds that telling traits add, learned from rows (text, low, toxic).
 
-    A trait counts if it occurs in at least 10 different texts and most of these are bad. Equal texts count once. ""
-    stands for a text without any such trait."""
+    A trait counts if it occurs in at least 10 texts (and 1 in 1000) and nine in ten of these are bad. Texts with the same
+    smallest shingle count once, which leaves few of a group of copies. "" stands for a text without any such trait."""
+
+    def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            least = [int(s[0].view(np.int64)) if len(s) else 0 for s in shingle_sets(batch["text"])]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least, pa.int64())], [*batch.schema.names, "least"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         traits_of = lru_cache(200_000)(word_traits)
@@ -74,7 +85,7 @@ def learn_traits(labelled: DataFrame) -> dict[str, dict[str, float]]:
             bad = {t: batch[t].to_numpy(zero_copy_only=False) for t in TARGETS}
             for at, words, codes, offsets, repeats in _documents(batch["text"]):
                 for i, repeat in enumerate(repeats):
-                    traits = set().union(*(traits_of(words[c]) for c in np.unique(codes[offsets[i] : offsets[i + 1]])), (repeat, "any"))
+                    traits = set().union(*(traits_of(words[c]) for c in np.unique(codes[offsets[i] : offsets[i + 1]])), repeat, ("any",))
                     many["all"].update(traits)
                     for t in TARGETS:
                         if bad[t][at + i]:
@@ -83,7 +94,8 @@ def learn_traits(labelled: DataFrame) -> dict[str, dict[str, float]]:
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *(pa.array([c[n] for n in names], pa.int64()) for c in many.values())],
                                              ["trait", *many])
 
-    counts = (labelled.dropDuplicates(["text"]).mapInArrow(count, "trait string, all long, low long, toxic long")
+    counts = (labelled.select("text", *TARGETS).mapInArrow(first_shingles, "text string, low boolean, toxic boolean, least long")
+              .dropDuplicates(["least"]).mapInArrow(count, "trait string, all long, low long, toxic long")
               .groupBy("trait").agg(*(F.sum(c).alias(c) for c in ("all", *TARGETS))))
     counts = stored(counts.where(F.col("all") >= MIN_DOCS), "traits")
     total = counts.where("trait = 'any'").first()
@@ -93,10 +105,10 @@ def learn_traits(labelled: DataFrame) -> dict[str, dict[str, float]]:
             learned[target] = {"": 0.0}
             continue
         bad, good = total[target], total["all"] - total[target]
-        telling = counts.where((F.col("trait") != "any") & (2 * F.col(target) > F.col("all"))).withColumn(
+        telling = counts.where((F.col("trait") != "any") & (1000 * F.col("all") >= total["all"]) & (F.col(target) >= TELLING * F.col("all"))).withColumn(
             "odds", F.log((F.col(target) + 0.5) / (bad + 1)) - F.log((F.col("all") - F.col(target) + 0.5) / (good + 1)))
         best = telling.orderBy(F.desc("odds"), F.desc("all"), "trait").limit(MAX_TRAITS).collect()
-        learned[target] = {r["trait"]: r["odds"] for r in best if r["odds"] > np.log(2 * good / bad) / 2}
+        learned[target] = {r["trait"]: r["odds"] for r in best}
         learned[target][""] = -2.0 if learned[target] else 0.0
     return learned
 
@@ -119,7 +131,7 @@ def weigh(docs: DataFrame, learned: dict[str, dict[str, float]]) -> DataFrame:
                 by_word = np.array([of_word(w) for w in words] + [[o[""] for o in odds_of]])
                 best = np.maximum.reduceat(by_word[np.append(codes, len(words))], offsets[:-1])
                 best[np.diff(offsets) == 0] = by_word[-1]
-                own = np.array([[odds.get(r, odds[""]) for odds in odds_of] for r in repeats])
+                own = np.array([[max(odds.get(r, odds[""]) for r in pair) for odds in odds_of] for pair in repeats])
                 best = np.maximum(best, own)
                 yield pa.RecordBatch.from_arrays([*(batch[f.name].slice(at, len(repeats)) for f in others), *map(pa.array, best.T.copy())],
                                                  [*(f.name for f in others), *(f"{t}_odds" for t in TARGETS)])
@@ -189,6 +201,14 @@ def assess(docs: DataFrame, labels: DataFrame, host: Column, path: Column, sampl
         "kept", (F.col("low") < REJECT_FROM) & (F.col("toxic") < REJECT_FROM))
 
 
+def drop_rejected(docs: DataFrame, labels: DataFrame, host: Column, path: Column) -> DataFrame:
+    """The documents that are kept, with the columns of docs, which has to be a stored table."""
+    rows = numbered(docs)
+    judged = assess(rows.select("_row", "doc_id", host.alias("_host"), path.alias("_path"), "text"), labels, F.col("_host"), F.col("_path"))
+    rejected = stored(judged.where("NOT kept").select("_row"), "rejected")
+    return join_rows(rows, rejected, "left_anti").select(docs.columns)
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document; a source is a host, and its part in one language a path."""
     docs = corpus_table(spark, folder, "documents").select("doc_id", "source", "lang", "text")

@@ -21,19 +21,21 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the lower-cased words of all texts end to end, and the offsets of each text's words.
+def word_codes(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct lower-cased words of some texts, all words end to end by number, and each text's offsets.
 
-    A-Z are lower-cased; words are runs of anything but ASCII white space."""
+    A-Z are lower-cased; words are runs of anything but ASCII white space. An empty string may be among the distinct
+    words but never among a text's words."""
     lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
     coded = lists.flatten().dictionary_encode()
     codes = coded.indices.to_numpy()
-    bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
-    words = coded.dictionary.to_numpy(zero_copy_only=False)
-    real = (pc.binary_length(coded.dictionary).to_numpy(zero_copy_only=False) > 0)[codes] if len(codes) else np.zeros(0, bool)
-    offsets = np.concatenate([[0], np.cumsum(real)])[bounds]
-    hashes = pd.util.hash_array(words, categorize=False) if len(words) else np.zeros(0, np.uint64)
-    return hashes[codes[real]], offsets
+    real = pc.binary_length(coded.dictionary).to_numpy(zero_copy_only=False)[codes] > 0 if len(codes) else np.zeros(0, bool)
+    offsets = np.concatenate([[0], np.cumsum(real)])[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
+    return coded.dictionary, codes[real], offsets
+
+
+def hashed_words(words: pa.Array) -> np.ndarray:
+    return pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) if len(words) else np.zeros(0, np.uint64)
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
@@ -43,7 +45,8 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[np.nda
     at = 0
     while at < len(texts):
         to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + SLICE_BYTES, "right")))
-        words, offsets = word_hashes(texts.slice(at, to - at))
+        distinct, codes, offsets = word_codes(texts.slice(at, to - at))
+        words = hashed_words(distinct)[codes]
         rolled = np.zeros(len(words), np.uint64)
         for k in range(width):
             rolled[: len(words) - k or None] *= _GOLDEN

@@ -3,10 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from speedtrace.session import work_folder
 
 
+BROADCAST_ROWS = 1_000_000
+
+
 def corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -19,3 +23,16 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     path = f"{work_folder(frame.sparkSession, purpose)}/rows"
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """Number the rows of a stored table by their place in it (`_row`), the same in every read."""
+    return docs.withColumn("_row", F.monotonically_increasing_id())
+
+
+def join_rows(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """Join numbered documents with a stored table of row numbers.
+
+    While these are at most a million they go to all tasks, so that the texts stay where they are; else both sides are
+    shuffled."""
+    return docs.join(F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows, "_row", how)
