@@ -8,7 +8,6 @@ of its own, so nothing on a cluster lands on a machine-local disk.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -37,6 +36,13 @@ def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder through Spark's file system layer, so that any store Spark reads will do."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).mkdirs(target)
+    return path
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder for this run under the session's checkpoint folder.
 
@@ -46,9 +52,5 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
         if not _is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
         base = tempfile.mkdtemp(prefix="speedtrace-")
-        spark.conf.set("spark.checkpoint.dir", base)
         spark.sparkContext.setCheckpointDir(base)
-    path = f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    return make_folder(spark, f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}")

@@ -16,9 +16,6 @@ def spark():
          .config("spark.sql.session.timeZone", "UTC")
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        # Tests run locally, so a private temporary folder serves as the shared checkpoint folder.
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="speedtrace-tests-"))
     yield s
 
 
