@@ -9,7 +9,6 @@ from speedtrace.functions.urls import series_key
 from speedtrace.functions.numbers import strict_long, epoch_millis, is_strict_integer_text
 from speedtrace.functions.json import (
     utf8_text,
-    json_object_text,
     json_map,
     json_variant_map,
     json_type,
@@ -27,7 +26,6 @@ __all__ = [
     "epoch_millis",
     "is_strict_integer_text",
     "utf8_text",
-    "json_object_text",
     "json_map",
     "json_variant_map",
     "json_type",

@@ -30,20 +30,37 @@ def utf8_text(value: Column | str) -> Column:
     return F.make_valid_utf8(_col(value).cast("string"))
 
 
-def json_object_text(value: Column | str) -> Column:
-    """The message text when the bytes are valid UTF-8, else null."""
-    v = _col(value)
-    return F.when(F.is_valid_utf8(v.cast("string")), v.cast("string"))
+def last_values(fields: Column) -> Column:
+    """A parsed object with each name once; of a repeated name the last value counts."""
+    names = F.array_distinct(F.map_keys(fields))
+    last = F.transform(names, lambda n: F.element_at(
+        F.map_values(fields), (F.size(fields) - F.array_position(F.reverse(F.map_keys(fields)), n) + 1).cast("int")))
+    return F.when(F.size(names) == F.size(fields), fields).otherwise(F.map_from_arrays(names, last))
+
+
+def _one_object(text: Column | str, value_type: str) -> Column:
+    """Parse text that is exactly one JSON object.
+
+    Spark's parser stops after the first value, so the text is parsed as the only element of a list: anything
+    behind the object then makes the list invalid or longer."""
+    t = _col(text)
+    found = F.from_json(F.concat(F.lit("["), t, F.lit("]")), f"array<map<string,{value_type}>>", {"allowSingleQuotes": "false"})
+    return F.transform(F.array(found), lambda f: F.when((F.size(f) == 1) & t.rlike(r"\}\s*\z"), last_values(f[0])))[0]
 
 
 def json_map(text: Column | str) -> Column:
     """Parse one JSON object into ``map<string,string>`` of rendered values; null if not an object."""
-    return F.from_json(_col(text), "map<string,string>")
+    return _one_object(text, "string")
+
+
+def json_groups(text: Column | str, names: tuple[str, ...]) -> Column:
+    """A struct with each named field as ``map<string,string>``, null unless the field is an object."""
+    return F.from_json(_col(text), ", ".join(f"{n} map<string,string>" for n in names))
 
 
 def json_variant_map(text: Column | str) -> Column:
     """Parse one JSON object into ``map<string,variant>``; null if not an object."""
-    return F.from_json(_col(text), "map<string,variant>")
+    return _one_object(text, "variant")
 
 
 def json_type(v: Column | str) -> Column:

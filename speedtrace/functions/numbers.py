@@ -50,3 +50,18 @@ def epoch_millis(value: Column | str, unit: str = "s", on_error: str = "null", n
             F.raise_error(F.lit(f"column {name}: value is not a strict 64-bit integer epoch time")),
         ).otherwise(scaled)
     raise ValueError(f"unknown on_error mode {on_error!r}")
+
+
+def epoch_timestamp(value: Column | str, unit: str = "s") -> Column:
+    """The timestamp of an epoch time in seconds or milliseconds; null if it lies beyond what a timestamp holds."""
+    return F.timestamp_micros(F.try_multiply(_col(value).cast("bigint"), F.lit({"s": 1_000_000, "ms": 1_000}[unit])))
+
+
+MILLIS_FROM = 100_000_000_000
+"""An epoch time from here on (year 5138 in seconds) is taken for milliseconds."""
+
+
+def repaired_seconds(value: Column | str) -> Column:
+    """Epoch seconds, with times that were sent in milliseconds converted."""
+    v = _col(value)
+    return F.when(v >= MILLIS_FROM, F.floor(v / 1000)).otherwise(v).cast("bigint")

@@ -1,51 +1,82 @@
 """Flatten nested JSON records to path-named leaves.
 
-A recursive CTE walks each parsed record with ``variant_explode``: every
-object field extends the path with ``.name`` and every list element with
-``[i]``.  Leaves (strings, numbers, booleans, null) become rows; empty
-objects and lists give nothing.  Each level is one distributed step, so
-no record, however large, is handled outside Spark's operators.
+Spark's own parsers rewrite numbers (1.50 becomes 1.5), and its recursive queries stop at a fixed number of rows. Each
+record is therefore walked in its task, whatever its size or depth, with numbers kept as written.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Sequence
+import json
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_LEAF = "NOT (schema_of_variant(v) LIKE 'OBJECT%' OR schema_of_variant(v) LIKE 'ARRAY%')"
+NESTED_CALLS = 100_000
+
+
+class _Number(str):
+    """A number's JSON text."""
+
+
+def _refuse(name: str) -> None:
+    raise ValueError(f"{name} is not JSON")
+
+
+_DECODER = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_refuse)
+
+
+def json_leaves(text: str) -> Iterator[tuple[str, str | None]]:
+    """(path, value) for each leaf of a JSON object; nothing if the text isn't exactly one object."""
+    try:
+        record = _DECODER.decode(text)
+    except (ValueError, RecursionError):
+        return
+    waiting = [("", record)] if isinstance(record, dict) else []
+    while waiting:
+        path, value = waiting.pop()
+        if isinstance(value, dict):
+            waiting.extend((f"{path}.{name}" if path else name, v) for name, v in value.items())
+        elif isinstance(value, list):
+            waiting.extend((f"{path}[{i}]", v) for i, v in enumerate(value))
+        else:
+            yield path, str(value).lower() if isinstance(value, bool) else value
 
 
 def flatten_json(df: DataFrame, text: str, keys: Sequence[str]) -> DataFrame:
     """One row per leaf of each JSON object in column ``text``: ``keys``, ``path``, ``value``.
 
     Rows whose text is not one JSON object give nothing.  ``value`` is a
-    string's content, a number's text, ``true``/``false``, or null for JSON null."""
-    spark = df.sparkSession
-    view = f"flatten_src_{uuid.uuid4().hex}"
-    key_cols = ", ".join(f"`{k}`" for k in keys)
-    node_keys = ", ".join(f"n.`{k}`" for k in keys)
-    df.select(*[F.col(f"`{k}`") for k in keys], F.try_parse_json(F.col(f"`{text}`")).alias("v")) \
-        .where(F.col("v").isNotNull() & F.schema_of_variant("v").startswith("OBJECT")) \
-        .createOrReplaceTempView(view)
-    out = spark.sql(f"""
-        WITH RECURSIVE nodes({key_cols}, path, v) AS (
-          SELECT {key_cols}, CAST(NULL AS STRING), v FROM {view}
-          UNION ALL
-          SELECT {node_keys},
-                 CASE WHEN e.key IS NULL THEN concat(n.path, '[', e.pos, ']')
-                      WHEN n.path IS NULL THEN e.key
-                      ELSE concat(n.path, '.', e.key) END,
-                 e.value
-          FROM nodes n, LATERAL variant_explode(n.v) e
-        )
-        SELECT {key_cols}, path, cast(v AS STRING) AS value
-        FROM nodes WHERE path IS NOT NULL AND {_LEAF}
-    """)
-    return out
+    string's content, a number's text as written, ``true``/``false``, or null
+    for JSON null.  Of a repeated field name the last value counts."""
+    rows = df.select(*[F.col(f"`{k}`") for k in keys], F.col(f"`{text}`").cast("string").alias("_text"))
+    names, per_batch = list(keys), 50_000
+
+    def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import sys
+
+        sys.setrecursionlimit(max(sys.getrecursionlimit(), NESTED_CALLS))
+
+        def rows_of(batch: pa.RecordBatch, found: list[tuple[int, str, str | None]]) -> pa.RecordBatch:
+            at, paths, values = zip(*found) if found else ((), (), ())
+            kept = batch.select(names).take(pa.array(at, pa.int64()))
+            return pa.RecordBatch.from_arrays([*kept.columns, pa.array(paths, pa.string()), pa.array(values, pa.string())],
+                                              [*names, "path", "value"])
+
+        for batch in batches:
+            found: list[tuple[int, str, str | None]] = []
+            for i, record in enumerate(batch["_text"]):
+                for path, value in json_leaves(record.as_py() or ""):
+                    found.append((i, path, value))
+                    if len(found) == per_batch:
+                        yield rows_of(batch, found)
+                        found = []
+            yield rows_of(batch, found)
+
+    schema = T.StructType([*rows.schema.fields[:-1], T.StructField("path", T.StringType()), T.StructField("value", T.StringType())])
+    return rows.mapInArrow(leaves, schema)
 
 
 def flatten_records(df: DataFrame, column: str | None = None, sep: str = ".") -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from speedtrace import POINT_TTL
-from speedtrace.functions.json import json_map
+from speedtrace.functions.json import json_groups, json_map, last_values
 from speedtrace.functions.numbers import strict_long
 from speedtrace.functions.urls import series_key
 from speedtrace.operators.reshape import POINT_COLUMNS
@@ -50,14 +50,12 @@ def page_reports_from_messages(records: DataFrame) -> DataFrame:
     ``map<string,string>`` (null unless the field is an object).  Records
     whose value is not one UTF-8 JSON object are dropped."""
     text = F.when(F.is_valid_utf8(F.col("value").cast("string")), F.col("value").cast("string"))
+    groups = (*METRIC_GROUPS, "tags")
     parsed = records.select(
         "topic", "partition", "offset", F.col("timestamp").alias("broker_time"),
-        json_map(text).alias("f"),
+        json_map(text).alias("f"), json_groups(text, groups).alias("_groups"),
     ).where(F.col("f").isNotNull())
-    return parsed.select(
-        "*",
-        *[json_map(F.col("f")[g]).alias(g) for g in (*METRIC_GROUPS, "tags")],
-    )
+    return parsed.select("*", *[last_values(F.col("_groups")[g]).alias(g) for g in groups]).drop("_groups")
 
 
 def report_seconds(reports: DataFrame) -> Column:
@@ -97,10 +95,9 @@ def _explode_points(reports: DataFrame, keep: tuple[str, ...], tags: Column, sec
         F.struct(F.lit(1).alias("src"), F.col("asset").alias("m")),
         F.struct(F.lit(2).alias("src"), _top_metrics().alias("m")),
     )
-    per_group = reports.select(
-        *keep, F.try_multiply(seconds, F.lit(1000)).alias("timestamp"), tags.alias("tags"),
-        F.explode(groups).alias("g"),
-    )
+    # What stands beside a generator is worked out for each generated row, so all else is selected before it.
+    ready = reports.select(*keep, F.try_multiply(seconds, F.lit(1000)).alias("timestamp"), tags.alias("tags"), groups.alias("_groups"))
+    per_group = ready.select(*keep, "timestamp", "tags", F.explode("_groups").alias("g"))
     pts = per_group.select(*keep, "timestamp", "tags", F.col("g.src").alias("src"),
                            F.explode("g.m").alias("name", "value")) \
         .where((F.col("src") == 2) | ~F.col("name").isin(*EXCLUDED_METRICS))
@@ -119,6 +116,14 @@ def page_point_rows(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     return _explode_points(admitted, keep, page_tags(admitted), seconds)
 
 
+def keyed_point_rows(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``page_point_rows`` with tags given by their key (``tag_set_key``), which is built once per report."""
+    reports = page_reports_from_messages(records)
+    seconds = report_seconds(reports)
+    admitted = reports.where(seconds.isNotNull()).withColumn("project", F.col("f")["projectName"])
+    return _explode_points(admitted, keep, tag_set_key(page_tags(admitted)), seconds).withColumnRenamed("tags", "tag_key")
+
+
 def page_points(records: DataFrame) -> DataFrame:
     """Page-speed points of Kafka-shaped records (batch or stream).
 
@@ -184,8 +189,8 @@ def point_store_state(records: DataFrame) -> DataFrame:
     """What the time-series store holds after the stream: one value per
     (name, tags, timestamp), from the point of the latest record (broker time,
     partition, offset); within one record the asset field beats performance."""
-    pts = page_point_rows(records, keep=("broker_time", "partition", "offset"))
-    keyed = pts.select("name", "timestamp", "value", tag_set_key(F.col("tags")).alias("_tag_key"),
+    pts = keyed_point_rows(records, keep=("broker_time", "partition", "offset"))
+    keyed = pts.select("name", "timestamp", "value", F.col("tag_key").alias("_tag_key"),
                        F.struct("broker_time", "partition", "offset", "src").alias("_order"))
     # The 64-bit hash leads the grouping key so that sorting compares longs, not long texts;
     # the text key stays in the grouping, so the result is exact.

@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 from speedtrace import POINT_TTL
 from speedtrace.functions.stats import nearest_rank
 from speedtrace.functions.urls import series_key
-from speedtrace.functions.numbers import strict_long
+from speedtrace.functions.numbers import epoch_timestamp, strict_long
 from speedtrace.operators.reshape import as_text, melt_metrics
 
 PERFORMANCE_METRICS = ("ttfb", "firstPaint", "domInteractive", "domContentLoaded", "speedIndex",
@@ -37,7 +37,7 @@ def _series(df: DataFrame) -> DataFrame:
 
 
 def _day(seconds: Column) -> Column:
-    return F.to_date(F.timestamp_seconds(seconds))
+    return F.to_date(epoch_timestamp(seconds))
 
 
 def page_report_points(reports: DataFrame, timestamp_as_text: bool = False) -> DataFrame:
@@ -288,7 +288,7 @@ def page_metric_minute_rollup(reports: DataFrame) -> DataFrame:
     entries = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"performance.{m}").cast("double").alias("v"))
                         for m in PERFORMANCE_METRICS])
     long = r.select("testPlanId", "series_url",
-                    F.timestamp_seconds(F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(60))).alias("minute"),
+                    epoch_timestamp(F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(60))).alias("minute"),
                     F.inline(entries)).where(F.col("v").isNotNull())
     return long.groupBy("testPlanId", "series_url", "metric", "minute").agg(
         F.count(F.lit(1)).alias("n"), F.min("v").alias("min_v"), F.max("v").alias("max_v"), F.avg("v").alias("avg_v"))

@@ -9,14 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from speedtrace.functions.numbers import strict_long
+from speedtrace.functions.numbers import epoch_timestamp, strict_long
 from speedtrace.functions.urls import series_key
-from speedtrace.plans.page_points import METRIC_GROUPS, page_point_rows, page_reports_from_messages, tag_set_key
-
-
-def _series_key(tags: str = "tags"):
-    """A map compared by its entries (see ``tag_set_key``)."""
-    return tag_set_key(F.col(tags))
+from speedtrace.plans.page_points import METRIC_GROUPS, keyed_point_rows, page_reports_from_messages, tags_from_key
 
 
 def _entries(key: str = "k"):
@@ -25,21 +20,19 @@ def _entries(key: str = "k"):
 
 def series_cardinality_exact(records: DataFrame) -> DataFrame:
     """Distinct series (name, tag map), distinct tag maps and points per project."""
-    pts = page_point_rows(records).select("name", "tags")
-    keyed = pts.select(F.col("tags")["projectName"].alias("projectName"), "name", _series_key().alias("k"))
-    # Exact distinct counts: first reduce to distinct (project, name, tag set) with counts,
+    # Exact distinct counts: first reduce to distinct (name, tag set) with counts,
     # which spreads a hot project over many keys, then count per project.
-    per_series = keyed.groupBy("projectName", "name", "k").agg(F.count(F.lit(1)).alias("n"))
-    per_tagset = per_series.groupBy("projectName", "k").agg(F.count(F.lit(1)).alias("names"), F.sum("n").alias("n"))
-    return per_tagset.groupBy("projectName").agg(
+    per_series = keyed_point_rows(records).groupBy("name", F.col("tag_key").alias("k")).agg(F.count(F.lit(1)).alias("n"))
+    per_tagset = per_series.groupBy("k").agg(F.count(F.lit(1)).alias("names"), F.sum("n").alias("n"))
+    return per_tagset.groupBy(tags_from_key(F.col("k"))["projectName"].alias("projectName")).agg(
         F.sum("names").alias("series"), F.count(F.lit(1)).alias("tag_sets"), F.sum("n").alias("points"))
 
 
 def series_cardinality_approx(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct series per project, with exact point counts."""
-    pts = page_point_rows(records).select("name", "tags")
-    h = F.xxhash64(F.col("name"), _series_key())
-    return pts.groupBy(F.col("tags")["projectName"].alias("projectName")).agg(
+    pts = keyed_point_rows(records, keep=("project",)).withColumnRenamed("project", "projectName")
+    h = F.xxhash64("name", "tag_key")
+    return pts.groupBy("projectName").agg(
         F.approx_count_distinct(h, rsd).alias("series"), F.count(F.lit(1)).alias("points"))
 
 
@@ -48,12 +41,12 @@ def tag_value_catalog(records: DataFrame) -> DataFrame:
 
     All points of one record share its tag map, so the work is done per
     record and per distinct series rather than per point."""
-    pts = page_point_rows(records, keep=("partition", "offset")).select("partition", "offset", "name", "tags")
-    per_record = pts.groupBy("partition", "offset", _series_key().alias("k")).agg(F.count(F.lit(1)).alias("n"))
+    pts = keyed_point_rows(records, keep=("partition", "offset")).select("partition", "offset", "name", F.col("tag_key").alias("k"))
+    per_record = pts.groupBy("partition", "offset", "k").agg(F.count(F.lit(1)).alias("n"))
     by_tag = per_record.select("partition", "offset", "n", F.explode(_entries()).alias("e")).groupBy(
         F.col("e.key").alias("tag_key"), F.col("e.value").alias("tag_value")).agg(
         F.sum("n").alias("points"), F.count_distinct("partition", "offset").alias("reports"))
-    series = pts.select("name", _series_key().alias("k")).distinct() \
+    series = pts.select("name", "k").distinct() \
         .select(F.explode(_entries()).alias("e")).groupBy(
         F.col("e.key").alias("tag_key"), F.col("e.value").alias("tag_value")).agg(F.count(F.lit(1)).alias("series"))
     return by_tag.join(series, ["tag_key", "tag_value"], "left").select(
@@ -67,7 +60,7 @@ def schema_drift_fields(records: DataFrame) -> DataFrame:
     seconds = strict_long(F.col("f")["timestamp"])
     groups = F.array(*[F.struct(F.lit(g).alias("grp"), F.map_keys(F.col(g)).alias("fields"))
                        for g in (*METRIC_GROUPS, "tags")])
-    rows = reps.select(F.to_date(F.timestamp_seconds(seconds)).alias("day"), F.inline(groups)) \
+    rows = reps.select(F.to_date(epoch_timestamp(seconds)).alias("day"), F.inline(groups)) \
         .select("grp", F.explode("fields").alias("field"), "day")
     return rows.groupBy("grp", "field").agg(
         F.count(F.lit(1)).alias("reports"), F.min("day").alias("first_day"), F.max("day").alias("last_day"))

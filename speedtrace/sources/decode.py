@@ -28,7 +28,7 @@ def message_lines(records: DataFrame) -> DataFrame:
 def infer_reports(records: DataFrame, folder: str) -> DataFrame:
     """Decode a batch of messages with the schema inferred from that batch."""
     message_lines(records).write.mode("overwrite").text(folder)
-    return records.sparkSession.read.json(folder)
+    return records.sparkSession.read.option("mode", "DROPMALFORMED").json(folder)
 
 
 def inferred_fields(spark: SparkSession, streams: Mapping[str, DataFrame], folder: str) -> DataFrame:

@@ -6,33 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speedtrace.functions.json import json_map
-from speedtrace.functions.numbers import strict_long
+from speedtrace.functions.numbers import epoch_timestamp, repaired_seconds, strict_long
 from speedtrace.functions.urls import series_key
 
 
-def dedupe_within(records: DataFrame, memory: str = "1 hour") -> DataFrame:
-    """Drop a record whose byte-identical value was kept less than ``memory``
-    of broker time before it; identical values further apart are kept.
-
-    State holds one entry per distinct value and is dropped once the
-    watermark passes the value's last kept time plus ``memory``.  Rows are
-    taken in (broker time, partition, offset) order within a micro-batch."""
-    from speedtrace.streaming.dedupe import dedupe_stream
-    return dedupe_stream(records, memory)
-
-
 def window_rollup(records: DataFrame, window: str = "5 minutes", watermark: str = "2 hours") -> DataFrame:
     """Event-time rollups of page load time per plan in ``window`` windows;
-    append mode emits each window once the ``watermark`` passes, dropping later reports."""
+    append mode emits each window once the ``watermark`` passes, dropping later reports.
+
+    Times sent in milliseconds are converted. A report from over a day after its broker time has no usable time and is
+    left out before it can move the watermark."""
     text = F.when(F.is_valid_utf8(F.col("value").cast("string")), F.col("value").cast("string"))
     f = json_map(text)
     perf = json_map(f["performance"])
     seconds = strict_long(f["timestamp"])
     rows = records.select(
-        F.timestamp_seconds(seconds).alias("event_time"),
+        "timestamp",
+        epoch_timestamp(repaired_seconds(seconds)).alias("event_time"),
         strict_long(f["testPlanId"]).alias("testPlanId"),
         perf["pageLoadTime"].try_cast("bigint").alias("plt"),
-    ).where(F.col("event_time").isNotNull() & F.col("plt").isNotNull())
+    ).where(F.col("event_time").isNotNull() & F.col("plt").isNotNull()
+            & (F.col("event_time") <= F.col("timestamp") + F.expr("INTERVAL 1 DAY"))).drop("timestamp")
     return rows.withWatermark("event_time", watermark).groupBy(
         F.window("event_time", window), "testPlanId").agg(
         F.count(F.lit(1)).alias("reports"), F.min("plt").alias("min_load"), F.max("plt").alias("max_load"),
