@@ -74,10 +74,10 @@ def read_token_files(spark: SparkSession, path: str, where: Column | None = None
     A condition on doc_id reaches the files, where the row indexes and Bloom filters skip stripes."""
     rows = spark.read.schema(FILE_SCHEMA).orc(path)
     sizes = rows.groupBy("part").agg(F.sum("n_tokens").alias("ids_in_part"))
-    # One row for each written partition, so that one task can add them up.
+    # One row for each written partition: few enough for one task to add them up and for all tasks to know.
     before = sizes.select("part", (F.sum("ids_in_part").over(Window.orderBy("part")) - F.col("ids_in_part")).alias("before"))
     found = rows if where is None else rows.where(where)
-    return found.join(before, "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids")
+    return found.join(F.broadcast(before), "part").select("doc_id", (F.col("before") + F.col("part_start")).alias("start"), "n_tokens", "ids")
 
 
 def id_checksums(rows: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SPECIAL_TEXT = "<|endoftext|>"
-MEMO_WORDS = 600_000
+MEMO_WORDS = 1_000_000
 SLICE_BYTES = 6_000_000
 RUN_WORDS = 200
 
@@ -88,30 +88,37 @@ class WordCodec:
         self._forget()
 
     def _forget(self) -> None:
-        self.slots: dict[str, int] = {}
+        self.known = 0
+        self.after_space: dict[str, int] = {}
+        self.at_start: dict[str, int] = {}
         self.flat = np.zeros(1 << 16, np.int32)
         self.used = 0
         self.starts = np.zeros(1 << 14, np.int32)
         self.sizes = np.zeros(1 << 14, np.int32)
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[str]) -> range:
         ids, sizes = self.encode_texts(words)
-        total, first = int(sizes.sum()), len(self.slots)
+        total, first = int(sizes.sum()), self.known
+        self.known += len(words)
         while self.used + total > len(self.flat):
             self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
-        while first + len(words) > len(self.starts):
+        while self.known > len(self.starts):
             self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
             self.sizes = np.concatenate([self.sizes, np.zeros_like(self.sizes)])
         self.flat[self.used : self.used + total] = ids
-        self.sizes[first : first + len(words)] = sizes
-        self.starts[first : first + len(words)] = self.used + np.cumsum(sizes) - sizes
+        self.sizes[first : self.known] = sizes
+        self.starts[first : self.known] = self.used + np.cumsum(sizes) - sizes
         self.used += total
-        self.slots.update(zip(words, range(first, first + len(words))))
+        return range(first, self.known)
 
-    def _slots_of(self, words: list[str]) -> np.ndarray:
-        if new := [w for w in words if w not in self.slots]:
-            self._learn(list(dict.fromkeys(new)))
-        return np.fromiter(map(self.slots.__getitem__, words), np.int32, len(words))
+    def _slots_of(self, words: list[str], memo: dict[str, int], before: str) -> np.ndarray:
+        slots = np.fromiter(map(memo.get, words, repeat(-1)), np.int32, len(words))
+        new = np.flatnonzero(slots < 0)
+        if len(new):
+            names = dict.fromkeys(words[i] for i in new)
+            memo.update(zip(names, self._learn([before + w for w in names])))
+            slots[new] = [memo[words[i]] for i in new]
+        return slots
 
     def slices(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Yield (index of the first text, ids of some texts end to end, offsets of each text's ids)."""
@@ -125,7 +132,7 @@ class WordCodec:
             at = to
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.slots) > self.memo_words:
+        if self.known > self.memo_words:
             self._forget()
         lists = pc.split_pattern(texts, " ")
         pieces = lists.flatten()
@@ -133,8 +140,8 @@ class WordCodec:
         coded = pieces.dictionary_encode()
         codes = coded.indices.to_numpy()
         first = bounds[:-1]
-        slots = self._slots_of([" " + w for w in coded.dictionary.to_pylist()])[codes]
-        slots[first] = self._slots_of(pieces.take(pa.array(first)).to_pylist())
+        slots = self._slots_of(coded.dictionary.to_pylist(), self.after_space, " ")[codes]
+        slots[first] = self._slots_of(pieces.take(pa.array(first)).to_pylist(), self.at_start, "")
 
         whole = self._undivided(texts, coded.dictionary, codes, bounds)
         sizes = self.sizes[slots]
