@@ -26,11 +26,13 @@ from speedtrace.llm.tables import corpus_table, join_rows, numbered, stored
 
 SIMILARITY = 75  # percent
 BANDS, ROWS = 40, 5
+BLOCK = 1024  # members of a bucket that meet in one task
 BASE = 1.001
 LOWEST = 4000  # registers of a set of one element, so that truncation at 0 is rare
-PIVOT_ROUNDS = 3
-# An estimate from 200 registers is off by 0.03 on average at 0.75, so this loses one true pair in 10^10.
-LEAST_ESTIMATE = 0.55
+PIVOT_ROUNDS = 2
+PIVOTS = 6  # compared with each node in the rounds after the first
+# An estimate from 200 registers is off by 0.03 on average at 0.75, so this loses one true pair in 10^5.
+LEAST_ESTIMATE = 0.62
 _FACTORS = mixed(np.arange(1, BANDS * ROWS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -77,50 +79,57 @@ def _sketched(docs: DataFrame) -> DataFrame:
         sketch, "_row long, doc_id long, n_shingles long, node long, sketch binary")
 
 
+def _bucket_keys(sketches: np.ndarray) -> np.ndarray:
+    """A 64-bit key for the registers of each band of each sketch."""
+    values = sketches.reshape(-1, BANDS, ROWS).astype(np.uint64)
+    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), values.shape[:2])
+    for row in range(ROWS):
+        keys = mixed(keys * np.uint64(65537) + values[:, :, row])
+    return keys.view(np.int64)
+
+
 def _bands(sketched: DataFrame) -> DataFrame:
     """(bucket, node) for each band of each sketch."""
 
     def buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = np.frombuffer(b"".join(x.as_py() for x in batch["sketch"]), np.int16).reshape(-1, BANDS, ROWS).astype(np.uint64)
-            keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), values.shape[:2])
-            for row in range(ROWS):
-                keys = mixed(keys * np.uint64(65537) + values[:, :, row])
-            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(batch["node"].to_numpy(), BANDS))],
+            keys = _bucket_keys(np.frombuffer(b"".join(x.as_py() for x in batch["sketch"]), np.int16).reshape(-1, BANDS * ROWS))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(np.repeat(batch["node"].to_numpy(), BANDS))],
                                              ["bucket", "node"])
 
     return sketched.where("node IS NOT NULL").select("node", "sketch").mapInArrow(buckets, "bucket long, node long")
 
 
+def _likely(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The pairs whose registers make the similarity possible."""
+    if not len(batch):
+        return batch
+    a, b = (np.frombuffer(b"".join(x.as_py() for x in batch[c]), np.int16).reshape(len(batch), -1) for c in ("a_sketch", "b_sketch"))
+    return batch.filter(pa.array(estimated_similarity(a, b, batch["a_size"].to_numpy(), batch["b_size"].to_numpy()) >= LEAST_ESTIMATE))
+
+
+def _with_nodes(pairs: DataFrame, nodes: DataFrame, *columns: str) -> DataFrame:
+    for side in ("a", "b"):
+        pairs = pairs.join(nodes.select(F.col("node").alias(side), *(F.col(c).alias(f"{side}_{c}") for c in columns)), side)
+    return pairs
+
+
 def _similar(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """The pairs (a, b) whose estimate, then whose full sets, reach the similarity."""
 
-    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if len(batch):
-                a, b = (np.frombuffer(b"".join(x.as_py() for x in batch[c]), np.int16).reshape(len(batch), -1) for c in ("a_sketch", "b_sketch"))
-                found = estimated_similarity(a, b, batch["a_size"].to_numpy(), batch["b_size"].to_numpy()) >= LEAST_ESTIMATE
-                yield batch.select(["a", "b"]).filter(pa.array(found))
-
     def confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in map(_likely, batches):
             linked = []
             for a, b in zip(shingle_sets(batch["a_text"]), shingle_sets(batch["b_text"])):
                 common = len(np.intersect1d(a, b, assume_unique=True))
                 linked.append(100 * common >= SIMILARITY * (len(a) + len(b) - common))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    def side(name: str, *columns: str) -> DataFrame:
-        return nodes.select(F.col("node").alias(name), *(F.col(c).alias(f"{name}_{c}") for c in columns))
-
-    near = (pairs.join(side("a", "sketch", "size"), "a").join(side("b", "sketch", "size"), "b")
-            .mapInArrow(likely, "a long, b long"))
-    return (near.join(side("a", "text"), "a").join(side("b", "text"), "b").select("a", "b", "a_text", "b_text")
-            .mapInArrow(confirmed, "a long, b long"))
+    return _with_nodes(pairs, nodes, "sketch", "size", "text").mapInArrow(confirmed, "a long, b long")
 
 
 def _links(sketched: DataFrame, docs: DataFrame) -> DataFrame:
-    """(node, component) of all nodes that are linked with another."""
+    """(node, component) of all nodes that are linked with a smaller one."""
     entries = _bands(sketched)
     # Equal sets share a node, so a bucket with two different nodes has a smallest and a largest one.
     shared = entries.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high").select("bucket")
@@ -130,34 +139,62 @@ def _links(sketched: DataFrame, docs: DataFrame) -> DataFrame:
     texts = join_rows(docs.select("_row", "text"), first, "inner")
     nodes = stored(texts.join(sketched.select("_row", "sketch", F.col("n_shingles").alias("size")), "_row").drop("_row"), "near-nodes")
 
-    labels = entries.select("node").distinct().withColumn("component", F.col("node"))
-    links = None
+    members, links = entries.withColumn("component", F.col("node")), None
     for turn in range(PIVOT_ROUNDS + 1):
-        members = entries.join(labels, "node")
         if turn < PIVOT_ROUNDS:
             pivots = members.groupBy("bucket").agg(F.min_by(F.struct("node", "component"), F.xxhash64("node", F.lit(turn))).alias("p"))
             pairs = members.join(pivots, "bucket").where("component != p.component").groupBy("node", F.col("p.node").alias("pivot")).count()
-            # Of a node's pivots, the one that it shares most bands with is the most similar.
-            pairs = pairs.groupBy("node").agg(F.max_by("pivot", F.struct("count", "pivot")).alias("b")).withColumnRenamed("node", "a")
+            # A node has a pivot in each band at most; those that it shares most bands with are the most similar.
+            best = F.slice(F.sort_array(F.collect_list(F.struct("count", "pivot")), asc=False), 1, PIVOTS if turn else 1)
+            pairs = pairs.groupBy("node").agg(best.alias("best")).select(F.col("node").alias("a"), F.explode("best.pivot").alias("b"))
+            found = stored(_similar(pairs, nodes), "near-links")
         else:
-            pairs = _across_components(members)
-        found = stored(_similar(pairs, nodes), "near-links")
+            found = stored(_links_across(members, nodes), "near-links")
+        if links is not None and found.isEmpty():
+            continue
         links = found if links is None else links.union(found)
         linked = connected(links)
-        labels = labels.select("node").join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
+        members = entries.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
     return linked
 
 
-def _across_components(members: DataFrame) -> DataFrame:
-    """All pairs that share a bucket but no component.
-
-    Most members of a large bucket are in one component by now, so its other members are paired with the rest."""
-    sizes = members.groupBy("bucket", "component").count()
-    largest = sizes.groupBy("bucket").agg(F.max_by("component", F.struct("count", "component")).alias("most"), F.count("*").alias("parts")).where("parts > 1")
-    mixed_buckets = members.join(largest, "bucket")
-    others = mixed_buckets.where("component != most").select("bucket", F.col("node").alias("a"), F.col("component").alias("of"))
-    pairs = mixed_buckets.join(others, "bucket").where("component != of AND (component = most OR node < a)")
-    return pairs.select("a", F.col("node").alias("b")).distinct()
+def _links_across(members: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The links between nodes that share a bucket but no component.
+
+    Members of a bucket meet in blocks, so that a large bucket is the work of many tasks, and no pair leaves its task
+    unless it is a link."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("many"), F.min("component").alias("low"), F.max("component").alias("high"))
+    blocks = F.ceil(F.col("many") / BLOCK).cast("int")
+    split = members.join(sizes.where("low < high").select("bucket", blocks.alias("blocks")), "bucket").join(nodes, "node")
+    split = split.withColumn("own", F.pmod(F.hash("node"), "blocks")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    split = split.withColumns({"first": F.least("own", "other"), "second": F.greatest("own", "other")})
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.combine_chunks()
+        band_keys, own = table["bucket"][0].as_py(), table["own"].to_numpy()
+        node, component, size = (table[c].to_numpy() for c in ("node", "component", "size"))
+        sketches = np.frombuffer(b"".join(x.as_py() for x in table["sketch"]), np.int16).reshape(len(node), -1)
+        band = int(np.flatnonzero(_bucket_keys(sketches[:1])[0] == band_keys)[0])
+        sets, links = list(shingle_sets(table["text"].combine_chunks())), []
+        across = table["first"][0].as_py() != table["second"][0].as_py()
+        for i in range(len(node) - 1):
+            rest = np.arange(i + 1, len(node))
+            # Pairs within a block are the work of that block's own task.
+            rest = rest[(component[rest] != component[i]) & ((own[rest] != own[i]) | (not across))]
+            equal = sketches[rest] == sketches[i]
+            # A pair that shares several buckets is compared in the first of them.
+            rest = rest[(equal.sum(1) >= LEAST_ESTIMATE * equal.shape[1]) & (equal.reshape(len(rest), BANDS, ROWS).all(2).argmax(1) == band)]
+            for j in rest[100 * np.minimum(size[rest], size[i]) >= SIMILARITY * np.maximum(size[rest], size[i])]:
+                if component[i] == component[j]:
+                    continue
+                common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * common >= SIMILARITY * (size[i] + size[j] - common):
+                    links.append((node[i], node[j]))
+                    component = np.where(component == component[j], component[i], component)
+        a, b = zip(*links) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return split.groupBy("bucket", "first", "second").applyInArrow(compare, "a long, b long")
 
 
 def group_near_copies(docs: DataFrame) -> DataFrame:
