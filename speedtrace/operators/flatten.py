@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-NESTED_CALLS = 100_000
+NESTED_CALLS = 100_000  # calls that a deeply nested record may take
 
 
 class _Number(str):
