@@ -129,11 +129,15 @@ def _found(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarr
 
 
 def train(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ContextTrees:
-    """Count the byte windows of each language over at most `sample_docs` whole texts of it, chosen by a hash.
-
-    Rows without a text or a language are left out."""
-    rows = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    chosen = rows.withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")))
+    """Count the byte windows of each language over at most `sample_docs` different whole texts of it, chosen by a hash.
+
+    Rows without a text or a language are left out. Only a range of hashes that holds about twice the texts needed is
+    ranked, so no task gets all texts of a frequent language."""
+    rows = labelled.select("text", "lang", F.xxhash64("text").alias("hash")).where("text IS NOT NULL AND lang IS NOT NULL")
+    share = (2 * sample_docs + 50) / F.approx_count_distinct("hash")
+    shares = rows.groupBy("lang").agg(share.alias("share"))  # one row for each language
+    drawn = rows.join(F.broadcast(shares), "lang").where(F.pmod("hash", F.lit(1 << 30)) < F.col("share") * (1 << 30))
+    chosen = drawn.dropDuplicates(["lang", "hash"]).withColumn("n", F.row_number().over(Window.partitionBy("lang").orderBy("hash")))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
