@@ -149,6 +149,19 @@ def test_languages_of_new_texts(spark):
     assert language_id.identify(new, language_id.train(known.limit(0))).where("lang_pred = 'und'").count() == 5
 
 
+def test_language_samples_are_bounded_and_count_copies_once(spark):
+    texts = spark.range(3000).select(F.lit("x").alias("lang"), F.concat(F.lit("z"), F.col("id").cast("string")).alias("text"))
+    copies = spark.range(3000).select(F.lit("x").alias("lang"), F.lit("q").alias("text"))
+
+    def texts_counted(rows, sample_docs):
+        trees = language_id.train(rows, sample_docs)
+        return trees.symbols[3][1][trees.symbols[3][0] >> 8 == 0x202020].sum()  # each text has one first letter
+
+    assert texts_counted(texts.union(copies), 40) == 40
+    assert texts_counted(copies, 40) == 1
+    assert texts_counted(texts, 5000) == 3000
+
+
 def test_code_lengths_are_those_of_a_probability():
     trees = language_id.ContextTrees(["a"], np.array([0x20202061, 0x20206162, 0x20616261], np.uint32), np.zeros(3, int), np.array([4.0, 3, 1]))
     shares = np.exp2(-trees.code_lengths(np.arange(256, dtype=np.uint32) | np.uint32(0x20206100)))
