@@ -12,6 +12,7 @@ RESULT_MESSAGES = "result_messages"
 SERVICE_FILES = "service_files"
 PAGE_REPORTS = "page_reports"
 TEST_PLANS = "test_plans"
+CHANNEL_TAGS = "channel_tags"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

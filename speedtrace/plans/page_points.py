@@ -42,6 +42,15 @@ def _empty_map():
     return F.create_map().cast("map<string,string>")
 
 
+def _parsed_messages(records: DataFrame) -> DataFrame:
+    """All records with their top-level fields (``f``, null unless the value is one UTF-8 JSON object) and groups."""
+    text = F.when(F.is_valid_utf8(F.col("value").cast("string")), F.col("value").cast("string"))
+    return records.select(
+        "topic", "partition", "offset", F.col("timestamp").alias("broker_time"),
+        json_map(text).alias("f"), json_groups(text, (*METRIC_GROUPS, "tags")).alias("_groups"),
+    )
+
+
 def page_reports_from_messages(records: DataFrame) -> DataFrame:
     """Kafka-shaped records to one row per report object.
 
@@ -49,13 +58,8 @@ def page_reports_from_messages(records: DataFrame) -> DataFrame:
     rendered as text) and the groups ``performance``, ``asset``, ``tags`` as
     ``map<string,string>`` (null unless the field is an object).  Records
     whose value is not one UTF-8 JSON object are dropped."""
-    text = F.when(F.is_valid_utf8(F.col("value").cast("string")), F.col("value").cast("string"))
-    groups = (*METRIC_GROUPS, "tags")
-    parsed = records.select(
-        "topic", "partition", "offset", F.col("timestamp").alias("broker_time"),
-        json_map(text).alias("f"), json_groups(text, groups).alias("_groups"),
-    ).where(F.col("f").isNotNull())
-    return parsed.select("*", *[last_values(F.col("_groups")[g]).alias(g) for g in groups]).drop("_groups")
+    parsed = _parsed_messages(records).where(F.col("f").isNotNull())
+    return parsed.select("*", *[last_values(F.col("_groups")[g]).alias(g) for g in (*METRIC_GROUPS, "tags")]).drop("_groups")
 
 
 def report_seconds(reports: DataFrame) -> Column:
@@ -172,6 +176,25 @@ def page_message_rejects(records: DataFrame) -> DataFrame:
     return rejects.dropDuplicates(["topic", "partition", "offset"])
 
 
+def points_by_partition(records: DataFrame) -> DataFrame:
+    """Per topic, partition and hour of broker time: distinct records, the points they give, and those rejected.
+
+    Points are counted from the fields of each report, without building them."""
+    def fields(group: str) -> Column:
+        names = F.array_except(F.map_keys(F.col("_groups")[group]), F.array(*map(F.lit, EXCLUDED_METRICS)))
+        return F.size(F.coalesce(names, F.array().cast("array<string>")))
+
+    points = F.when(strict_long(F.col("f")["timestamp"]).isNotNull(),
+                    sum((fields(g) for g in METRIC_GROUPS), F.lit(len(TOP_METRICS) + 1)))
+    each = _parsed_messages(records).select(
+        "topic", "partition", "offset", F.date_trunc("hour", "broker_time").alias("hour"), points.alias("points"))
+    distinct = each.groupBy("topic", "partition", "offset").agg(
+        F.any_value("hour").alias("hour"), F.any_value("points").alias("points"))
+    return distinct.groupBy("topic", "partition", "hour").agg(
+        F.count(F.lit(1)).alias("records"), F.coalesce(F.sum("points"), F.lit(0)).alias("points"),
+        F.count_if(F.col("points").isNull()).alias("rejected"))
+
+
 def tag_set_key(tags: Column) -> Column:
     """A map compared by its entries, as text: JSON of the key-sorted entries.
 

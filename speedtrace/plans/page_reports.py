@@ -40,6 +40,12 @@ def _day(seconds: Column) -> Column:
     return F.to_date(epoch_timestamp(seconds))
 
 
+def _repaired_day(time: Column) -> Column:
+    """The day of a report time, of which large values are milliseconds; null outside the years 1 to 9999."""
+    day = F.to_date(F.when(time > MILLIS_THRESHOLD, epoch_timestamp(time, "ms")).otherwise(epoch_timestamp(time)))
+    return F.when(F.year(day).between(1, 9999), day)
+
+
 def page_report_points(reports: DataFrame, timestamp_as_text: bool = False) -> DataFrame:
     """Points of typed page reports: 22 per report with a timestamp (10 timings,
     8 asset metrics, timestamp, runId, testPlanId, resultLink_<runId>).
@@ -106,7 +112,7 @@ def latest_report_per_page(reports: DataFrame) -> DataFrame:
 def page_load_daily_percentiles(reports: DataFrame) -> DataFrame:
     """Exact nearest-rank p50 and p95 of page load time per plan, page series and day."""
     r = _series(reports.where(_plt().isNotNull() & F.col("timestamp").isNotNull())) \
-        .select("testPlanId", "series_url", _day(F.col("timestamp")).alias("day"), _plt().alias("plt"))
+        .select("testPlanId", "series_url", _repaired_day(F.col("timestamp")).alias("day"), _plt().alias("plt"))
     return r.groupBy("testPlanId", "series_url", "day").agg(
         F.count(F.lit(1)).alias("n"), nearest_rank("plt", 0.5).alias("p50"), nearest_rank("plt", 0.95).alias("p95"))
 
@@ -194,35 +200,27 @@ def page_run_regression(reports: DataFrame, threshold: float = 0.2) -> DataFrame
 def session_runs(reports: DataFrame, gap_seconds: int = 1800, chunk_seconds: int = 3600) -> DataFrame:
     """Activity sessions per plan, split where reports fall silent for more than ``gap_seconds``.
 
-    Skew-safe: reports are first reduced to distinct (plan, second) with
-    counts; sessions are found inside (plan, hour) chunks in parallel and the
-    chunk-local sessions of a plan are then chained, so a plan holding a large
-    share of all reports never sorts all of its rows in one task."""
-    r = reports.where(F.col("testPlanId").isNotNull() & F.col("timestamp").isNotNull()) \
-        .select("testPlanId", F.col("timestamp").alias("ts"), "runId")
-    per_second = r.groupBy("testPlanId", "ts").agg(F.count(F.lit(1)).alias("n")) \
+    Skew-safe: reports are first counted by plan, second and run. Sessions
+    are found inside (plan, hour) chunks in parallel, and only these are put in
+    order for the whole plan, so a plan holding a large share of all reports
+    never sorts all of its rows in one task."""
+    chunk = ["testPlanId", "chunk"]
+    counted = reports.where(F.col("testPlanId").isNotNull() & F.col("timestamp").isNotNull()) \
+        .groupBy("testPlanId", F.col("timestamp").alias("ts"), "runId").agg(F.count(F.lit(1)).alias("n")) \
         .withColumn("chunk", F.floor(F.col("ts") / chunk_seconds))
-    wl = Window.partitionBy("testPlanId", "chunk").orderBy("ts")
-    gap = F.col("ts") - F.lag("ts").over(wl)
-    local = per_second.withColumn("_new", F.coalesce((gap > gap_seconds).cast("int"), F.lit(1))) \
-        .withColumn("lsid", F.sum("_new").over(wl.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    local_sessions = local.groupBy("testPlanId", "chunk", "lsid").agg(
-        F.min("ts").alias("start"), F.max("ts").alias("end"), F.sum("n").alias("reports"))
+    wl = Window.partitionBy(*chunk).orderBy("ts")
+    per_run = counted.withColumn("_new", F.coalesce((F.col("ts") - F.lag("ts").over(wl) > gap_seconds).cast("int"), F.lit(1))) \
+        .withColumn("part", F.sum("_new").over(wl.rowsBetween(Window.unboundedPreceding, Window.currentRow))) \
+        .groupBy(*chunk, "part", "runId").agg(F.min("ts").alias("start"), F.max("ts").alias("end"), F.sum("n").alias("n"))
+    parts = per_run.groupBy(*chunk, "part").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     wp = Window.partitionBy("testPlanId").orderBy("start")
-    chained = local_sessions.withColumn(
-        "_new", F.coalesce(((F.col("start") - F.lag("end").over(wp)) > gap_seconds).cast("int"), F.lit(1))
-    ).withColumn("gsid", F.sum("_new").over(wp.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    sessions = chained.groupBy("testPlanId", "gsid").agg(
-        F.min("start").alias("session_start"), F.max("end").alias("session_end"),
-        F.sum("reports").alias("reports"))
-    second_to_session = local.join(chained.select("testPlanId", "chunk", "lsid", "gsid"),
-                                   ["testPlanId", "chunk", "lsid"]).select("testPlanId", "ts", "gsid")
-    runs = r.where(F.col("runId").isNotNull()).select("testPlanId", "ts", "runId").distinct() \
-        .join(second_to_session, ["testPlanId", "ts"]).select("testPlanId", "gsid", "runId").distinct() \
-        .groupBy("testPlanId", "gsid").agg(F.count(F.lit(1)).alias("runs"))
-    return sessions.join(runs, ["testPlanId", "gsid"], "left").select(
-        "testPlanId", "session_start", "session_end", "reports",
-        F.coalesce(F.col("runs"), F.lit(0)).cast("bigint").alias("runs"))
+    silent = F.try_subtract(F.col("start"), F.lag("end").over(wp)) > gap_seconds
+    sessions = parts.withColumn("_new", F.coalesce(silent.cast("int"), F.lit(1))) \
+        .withColumn("session", F.sum("_new").over(wp.rowsBetween(Window.unboundedPreceding, Window.currentRow))) \
+        .select(*chunk, "part", "session")
+    return per_run.join(sessions, [*chunk, "part"]).groupBy("testPlanId", "session").agg(
+        F.min("start").alias("session_start"), F.max("end").alias("session_end"), F.sum("n").alias("reports"),
+        F.count_distinct("runId").alias("runs")).drop("session")
 
 
 def anomaly_zscore_flags(reports: DataFrame, history: int = 20, min_history: int = 5,
@@ -231,32 +229,25 @@ def anomaly_zscore_flags(reports: DataFrame, history: int = 20, min_history: int
     previous ``history`` loads of the same plan and page series.
 
     Skew-safe: each series is cut into day chunks that are ranked in
-    parallel; a chunk also receives, as halo rows, the ``history`` rows just
-    before it (located through per-chunk counts), so the rolling baseline is
-    exact while no task ever sorts a whole series."""
+    parallel. A chunk also receives the last ``history`` loads before it,
+    gathered from the ends of at most as many earlier chunks, so the rolling
+    baseline is exact while no task ever sorts a whole series."""
     key = ["testPlanId", "series_url"]
-    r = _series(reports.where(F.col("testPlanId").isNotNull() & F.col("url").isNotNull()
-                              & F.col("timestamp").isNotNull() & _plt().isNotNull())) \
-        .select(*key, "timestamp", "runId", _plt().alias("pageLoadTime")) \
-        .withColumn("chunk", F.floor(F.col("timestamp") / chunk_seconds))
     order = [F.col("timestamp"), F.col("runId").asc_nulls_first(), F.col("pageLoadTime")]
-    local = r.withColumn("_local", F.row_number().over(Window.partitionBy(*key, "chunk").orderBy(*order)))
-    sizes = r.groupBy(*key, "chunk").agg(F.count(F.lit(1)).alias("_n"))
-    before = sizes.withColumn("_before", F.coalesce(F.sum("_n").over(
-        Window.partitionBy(*key).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    indexed = local.join(before.select(*key, "chunk", "_before", "_n"), [*key, "chunk"]) \
-        .withColumn("_i", F.col("_before") + F.col("_local"))
-    # Halo: the last `history` rows of a chunk may precede any later chunk's start by less than `history`.
-    starts = before.select(*key, F.col("chunk").alias("_target"), F.col("_before").alias("_start"))
-    tail = indexed.where(F.col("_local") > F.col("_n") - history).select(*key, "chunk", "_i", "pageLoadTime")
-    halo = tail.join(starts, key).where(
-        (F.col("_target") > F.col("chunk")) & (F.col("_i") > F.col("_start") - history) & (F.col("_i") <= F.col("_start"))
-    ).select(*key, F.col("_target").alias("chunk"), "_i", "pageLoadTime",
-             F.lit(None).cast("bigint").alias("timestamp"), F.lit(None).cast("bigint").alias("runId"),
-             F.lit(True).alias("_halo"))
-    own = indexed.select(*key, "chunk", "_i", "pageLoadTime", "timestamp", "runId", F.lit(False).alias("_halo"))
+    in_chunk = Window.partitionBy(*key, "chunk")
+    own = _series(reports.where(F.col("testPlanId").isNotNull() & F.col("url").isNotNull()
+                                & F.col("timestamp").isNotNull() & _plt().isNotNull())) \
+        .select(*key, "timestamp", "runId", _plt().alias("pageLoadTime"), F.lit(False).alias("_halo")) \
+        .withColumn("chunk", F.floor(F.col("timestamp") / chunk_seconds)) \
+        .withColumn("_i", F.row_number().over(in_chunk.orderBy(*order)))
+    ends = own.withColumn("_n", F.count(F.lit(1)).over(in_chunk)).where(F.col("_i") > F.col("_n") - history) \
+        .groupBy(*key, "chunk").agg(F.sort_array(F.collect_list(F.struct("_i", "pageLoadTime"))).alias("_end"))
+    earlier = Window.partitionBy(*key).orderBy("chunk").rowsBetween(-history, -1)
+    halo = ends.withColumn("_before", F.reverse(F.flatten(F.collect_list("_end.pageLoadTime").over(earlier)))) \
+        .select(*key, "chunk", F.posexplode(F.slice("_before", 1, history)).alias("_back", "pageLoadTime")) \
+        .select(*key, "chunk", "pageLoadTime", (-F.col("_back")).alias("_i"), F.lit(True).alias("_halo"))
     w = Window.partitionBy(*key, "chunk").orderBy("_i").rowsBetween(-history, -1)
-    b = own.unionByName(halo) \
+    b = own.unionByName(halo, allowMissingColumns=True) \
         .withColumn("_count", F.count("pageLoadTime").over(w)) \
         .withColumn("baseline_mean", F.avg("pageLoadTime").over(w)) \
         .withColumn("baseline_sd", F.stddev_pop("pageLoadTime").over(w))
@@ -358,7 +349,7 @@ SELECT testPlanId, series_url, day, count(*) AS n,
        list_sort(list(plt))[CAST(ceil(0.5 * count(*)) AS BIGINT)] AS p50,
        list_sort(list(plt))[CAST(ceil(0.95 * count(*)) AS BIGINT)] AS p95
 FROM (SELECT testPlanId, {_SERIES_URL_SQL} AS series_url,
-             DATE '1970-01-01' + CAST(floor("timestamp" / 86400) AS INTEGER) AS day,
+             DATE '1970-01-01' + CAST(floor("timestamp" / CASE WHEN "timestamp" > 100000000000 THEN 86400000 ELSE 86400 END) AS INTEGER) AS day,
              performance.pageLoadTime AS plt
       FROM (SELECT *, {_WITH_REST} FROM page_reports)
       WHERE "timestamp" IS NOT NULL AND performance.pageLoadTime IS NOT NULL)

@@ -6,24 +6,24 @@ default), retrying a failed request a bounded number of times and then
 failing the task, so Spark retries it and a stream replays its batch.
 Delivery is at-least-once.
 
-The transport is chosen by the URL: ``http(s)://`` posts JSON, and
-``file://<folder>`` writes each request body to its own file, which is how
-the sinks are exercised without a server.
+The transport is chosen by the URL: ``http(s)://`` posts JSON. Anything else
+is a folder in a store that Spark writes, which gets each request body as a
+line of text; that shows what would be sent without a server.
 """
 
 from __future__ import annotations
 
-import sys
-
 import json
-import os
+import sys
 import time
 import urllib.request
-import uuid
 from collections.abc import Iterator
+from itertools import islice
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import (
     DataSource, DataSourceStreamWriter, DataSourceWriter, WriterCommitMessage,
 )
@@ -45,12 +45,6 @@ class SentRequests(WriterCommitMessage):
 
 
 def _post(url: str, body: bytes, retries: int, backoff: float) -> None:
-    if url.startswith("file://"):
-        folder = url[len("file://"):]
-        os.makedirs(folder, exist_ok=True)
-        with open(os.path.join(folder, f"request-{uuid.uuid4().hex}.json"), "wb") as fh:
-            fh.write(body)
-        return
     last: Exception | None = None
     for attempt in range(retries + 1):
         try:
@@ -96,8 +90,7 @@ def _send_chunks(rows: Iterator, url: str, batch_size: int, retries: int, backof
 
 class _ChunkedWriter(DataSourceWriter):
     def __init__(self, options: dict, shape, default_batch: int, suffix: str):
-        base = options["url"]
-        self.url = base if base.startswith("file://") else base.rstrip("/") + suffix
+        self.url = options["url"].rstrip("/") + suffix
         self.batch_size = int(options.get("batch_size", default_batch))
         self.retries = int(options.get("retries", 3))
         self.backoff = float(options.get("backoff", 0.5))
@@ -157,15 +150,31 @@ def register_sinks(spark: SparkSession) -> None:
     spark.dataSource.register(SearchIndexSink)
 
 
+def _write_bodies(rows: DataFrame, folder: str, batch_size: int) -> None:
+    """Append the request bodies to a folder, one a line."""
+
+    def bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items = (item for batch in batches for item in batch["item"].to_pylist())
+        while chunk := list(islice(items, batch_size)):
+            yield pa.RecordBatch.from_pydict({"body": [f"[{','.join(chunk)}]"]})
+
+    items = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("item"))
+    items.mapInArrow(bodies, "body string").write.mode("append").text(folder)
+
+
+def _send(rows: DataFrame, sink: str, url: str, batch_size: int, retries: int, **options: str) -> None:
+    if not url.startswith(("http://", "https://")):
+        _write_bodies(rows, url, batch_size)
+        return
+    register_sinks(rows.sparkSession)
+    rows.write.format(sink).mode("append").options(url=url, batch_size=str(batch_size), retries=str(retries), **options).save()
+
+
 def write_points(points: DataFrame, url: str, batch_size: int = 1000, retries: int = 3) -> None:
     """Send a table of points to the time-series store, at most ``batch_size`` per request."""
-    register_sinks(points.sparkSession)
-    points.write.format("timeseries").mode("append").option("url", url) \
-        .option("batch_size", str(batch_size)).option("retries", str(retries)).save()
+    _send(points.select("name", "value", "timestamp", "tags", "ttl"), "timeseries", url, batch_size, retries)
 
 
 def write_documents(docs: DataFrame, url: str, collection: str, batch_size: int = 10, retries: int = 3) -> None:
     """Index documents in the search index, at most ``batch_size`` per request."""
-    register_sinks(docs.sparkSession)
-    docs.write.format("searchindex").mode("append").option("url", url).option("collection", collection) \
-        .option("batch_size", str(batch_size)).option("retries", str(retries)).save()
+    _send(docs, "searchindex", url, batch_size, retries, collection=collection)

@@ -18,8 +18,8 @@ def test_point_requests_are_chunked(spark, scratch, n, requests):
     pts = spark.range(n).select(F.col("id").cast("string").alias("name"), F.lit("1").alias("value"),
                                 F.col("id").alias("timestamp"), F.create_map(F.lit("k"), F.lit("v")).alias("tags"),
                                 F.lit(15780000).alias("ttl")).coalesce(1)
-    write_points(pts, f"file://{scratch}/req")
-    bodies = [json.load(open(p)) for p in glob.glob(f"{scratch}/req/*.json")]
+    write_points(pts, f"{scratch}/req")
+    bodies = [json.loads(line) for p in glob.glob(f"{scratch}/req/*.txt") for line in open(p)]
     assert len(bodies) == requests
     assert sum(len(b) for b in bodies) == n and all(len(b) <= 1000 for b in bodies)
 
