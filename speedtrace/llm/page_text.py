@@ -1,8 +1,9 @@
 """Main text of web pages, with site templates removed.
 
 Pages of a site repeat their menus, notices and boxes. Every container element of a page is hashed with all that it
-holds, and Spark counts on how many pages of its host each hash occurs. Containers that recur on many pages are
-deleted, beside the elements whose tag or class says that they are not the article.
+holds, and Spark counts on how many different pages of its host each hash occurs. Where no article is marked, containers
+that recur on a good share of the pages are deleted, beside the elements whose tag or class says that they are not the
+article.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 from speedtrace.llm.tables import corpus_table, stored
 
 MIN_PAGES = 10
+MIN_SHARE = 0.05  # of the different pages of a host
+MOST = 0.75  # of a page's text: a container with more is what the page is about, however often it recurs
 BROADCAST_TEMPLATES = 1_000_000
 
 # Elements without text of the page; their content isn't markup.
@@ -56,6 +59,11 @@ class Page(NamedTuple):
     containers: list[Part]
 
 
+def _key(*parts: str) -> int:
+    digest = hashlib.blake2b("\x00".join(parts).encode("utf-8", "replace"), digest_size=8).digest()
+    return int.from_bytes(digest, "little", signed=True)
+
+
 def parse(page: str, host: str) -> Page:
     """Blocks of text in page order, and the elements that matter; a container's key is a hash of host and content."""
     blocks, parts, text = [], [], []
@@ -76,8 +84,7 @@ def parse(page: str, host: str) -> Page:
         elif aside:
             beside.append(Part(start, len(blocks), 0))
         if tag in CONTAINERS and len(blocks) > start:
-            digest = hashlib.blake2b("\x00".join([host, *parts[first:]]).encode("utf-8", "replace"), digest_size=8).digest()
-            containers.append(Part(start, len(blocks), int.from_bytes(digest, "little", signed=True)))
+            containers.append(Part(start, len(blocks), _key(host, *parts[first:])))
 
     at = 0
     for found in MARKUP.finditer(page):
@@ -107,15 +114,23 @@ def parse(page: str, host: str) -> Page:
 
 
 def main_text(page: Page, is_template: Callable[[int], bool]) -> str:
-    """The blocks of the article (of the whole page, if none is marked) without deleted elements."""
+    """The blocks of the article (of the whole page, if none is marked) without deleted elements.
+
+    Templates stay in a marked article, and where they hold most of the page's text."""
     kept = np.full(len(page.blocks), not page.main)
     for start, end, _ in page.main:
         kept[start:end] = True
     for start, end, _ in page.beside:
         kept[start:end] = False
-    for start, end, key in page.containers:
-        if kept[start:end].any() and is_template(key):
-            kept[start:end] = False
+    if not page.main:
+        sizes = np.array([len(b) for b in page.blocks], np.int64) * kept
+        most, content = MOST * sizes.sum(), np.zeros(len(kept), bool)
+        for start, end, key in reversed(page.containers):  # outer ones first
+            if kept[start:end].any() and not content[start:end].all() and is_template(key):
+                if sizes[start:end].sum() > most:
+                    content[start:end] = True
+                else:
+                    kept[start:end] = False
     return " ".join(b for b, k in zip(page.blocks, kept) if k)
 
 
@@ -128,16 +143,25 @@ def _pages(batch: pa.RecordBatch) -> Iterator[Page]:
         yield parse(page.as_py() or "", _host(url.as_py()))
 
 
-def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
-    """Keys of the containers that occur on at least `min_pages` pages of a host."""
+def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
+    """Keys of the containers that occur on at least `min_pages` pages and `min_share` of all pages of a host.
+
+    Pages of a host with the same article count as one, under however many addresses they are served."""
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [key for page in _pages(batch) for key in {part.key for part in page.containers}]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["key"])
-
-    return (pages.select("url", "html").mapInArrow(keys, "key long").groupBy("key").agg(F.count("*").alias("pages"))
-            .where(F.col("pages") >= min_pages).select("key"))
+            rows = []
+            for url, page in zip(batch["url"], _pages(batch)):
+                host = _host(url.as_py())
+                whole, article = _key(host), _key(host, main_text(page, lambda key: False))
+                rows += [(whole, key, article) for key in {whole, *(part.key for part in page.containers)}]
+            yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in (zip(*rows) if rows else ((), (), ()))], ["host", "key", "article"])
+
+    # The key of a host itself is on all of its pages.
+    often = stored(pages.select("url", "html").mapInArrow(keys, "host long, key long, article long").groupBy("host", "key")
+                   .agg(F.count_distinct("article").alias("pages")).where(F.col("pages") >= min_pages), "recurring-containers")
+    hosts = often.where("key = host").select("host", F.col("pages").alias("all_pages"))
+    return often.where("key <> host").join(hosts, "host").where(F.col("pages") >= min_share * F.col("all_pages")).select("key")
 
 
 def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:

@@ -206,6 +206,27 @@ def test_page_text_without_templates(spark, monkeypatch):
         assert {r["page_id"]: r["text"] for r in page_text.extract_text(pages).collect()} == expected
 
 
+def texts_of(spark, rows):
+    pages = stored(spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "page_id long, url string, html string"), "pages")
+    return [r["text"] for r in page_text.extract_text(pages).orderBy("page_id").collect()]
+
+
+def test_page_text_keeps_what_recurs_by_chance(spark):
+    box, note = "<div>Site box</div>", "<ul><li>Salt<li>Pepper</ul>"
+    own = "<p>Recipe number {} has a text of its own, longer than any box</p>"
+    rows = [("http://h/", own.format(i) + box + (note if i < 12 else "")) for i in range(400)]
+    rows += [("http://h/", f"<article><p>Marked{box}{note}</article>{box}")]
+    # One text under many addresses, on a small site; the second kind differs in a line beside it.
+    rows += [(f"http://copies/{i}", "<div><div>All of the text</div><div>of this page</div></div>") for i in range(12)]
+    rows += [(f"http://stamped/{i}", f"<div><div>All of the text, which is long</div><div>and in two halves of like length</div></div><p>No {i}</p>") for i in range(12)]
+    texts = texts_of(spark, rows)
+    plain = [re.sub("<.*?>", "", own.format(i)) for i in range(400)]
+    assert texts[:400] == [t + " Salt Pepper" * (i < 12) for i, t in enumerate(plain)]
+    assert texts[400] == "Marked Site box Salt Pepper"
+    assert texts[401:413] == ["All of the text of this page"] * 12
+    assert texts[413:] == [f"All of the text, which is long and in two halves of like length No {i}" for i in range(12)]
+
+
 def test_empty_tables(spark, docs):
     none = stored(docs.limit(0), "none")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
