@@ -34,10 +34,13 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "sub sup time tt u var wbr img".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 MAIN = frozenset(("article", "main"))
-# Words in a class, id or role that mark parts beside the article.
+# Names in a class, id or role that mark parts beside the article. Only whole names count: "has-sidebar" or "no-comments"
+# are said of the article's surroundings, while "site-footer" or "comments-area" are such parts.
 BESIDE = re.compile(
-    r"(?<![a-z])(ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|sidebar|menu|nav\w*|breadcrumbs?|footer|masthead|"
-    r"comments?|respond|replies|share|sharing|social|related|newsletter|subscribe|popup|modal|contentinfo|complementary)(?![a-z])", re.I)
+    r"(?:(?:site|page|main|post|entry|article|top|bottom|left|right|primary|secondary|global|user|cookie|social|ad|share|related)[-_]+)*"
+    r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|"
+    r"comments?|respond|replies|share|sharing|social|related|newsletter|subscribe|popup|modal|contentinfo|complementary)"
+    r"(?:[-_]*(?:area|bar|block|box|buttons?|container|form|icons|inner|items?|links|list|menu|posts|articles|section|signup|slot|widget|wrap|wrapper|\d))*", re.I)
 NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|"
@@ -56,9 +59,14 @@ class Page(NamedTuple):
     blocks: list[str]
     main: list[Part]
     beside: list[Part]
+    forms: list[Part]
     containers: list[Part]
 
 
+def _named_beside(attributes: str) -> bool:
+    return any(BESIDE.fullmatch(name) for names in NAMING.findall(attributes) for name in names.strip("\"'").split())
+
+
 def _key(*parts: str) -> int:
     digest = hashlib.blake2b("\x00".join(parts).encode("utf-8", "replace"), digest_size=8).digest()
     return int.from_bytes(digest, "little", signed=True)
@@ -67,7 +75,7 @@ def _key(*parts: str) -> int:
 def parse(page: str, host: str) -> Page:
     """Blocks of text in page order, and the elements that matter; a container's key is a hash of host and content."""
     blocks, parts, text = [], [], []
-    main, beside, containers = [], [], []
+    main, beside, forms, containers = [], [], [], []
     stack: list[tuple[str, int, int, bool]] = []
 
     def flush() -> None:
@@ -82,7 +90,7 @@ def parse(page: str, host: str) -> Page:
         if tag in MAIN:
             main.append(Part(start, len(blocks), 0))
         elif aside:
-            beside.append(Part(start, len(blocks), 0))
+            (forms if tag == "form" else beside).append(Part(start, len(blocks), 0))
         if tag in CONTAINERS and len(blocks) > start:
             containers.append(Part(start, len(blocks), _key(host, *parts[first:])))
 
@@ -103,27 +111,45 @@ def parse(page: str, host: str) -> Page:
         elif tag not in VOID:
             while stack and stack[-1][0] == "p" or stack and stack[-1][0] == tag and tag in ("li", "tr", "td", "th", "dt", "dd", "option"):
                 close()  # these end where the next block or the next of their kind begins
-            names = " ".join(NAMING.findall(found[4] or found[7] or ""))
-            stack.append((tag, len(blocks), len(parts), tag in ASIDE or bool(names and tag not in ("html", "body") and BESIDE.search(names))))
+            aside = tag in ASIDE or tag not in ("html", "body") and _named_beside(found[4] or found[7] or "")
+            stack.append((tag, len(blocks), len(parts), aside))
             parts.append(f"<{tag}>")
     text.append(page[at:])
     flush()
     while stack:
         close()
-    return Page(blocks, main, beside, containers)
+    return Page(blocks, main, beside, forms, containers)
+
+
+def _article(page: Page, sizes: np.ndarray) -> np.ndarray:
+    """Which blocks are in a marked article (anywhere, if none is marked) and in no part beside it.
+
+    A form, or a part that encloses marked articles, may be a frame around the content or hold replies and teasers: it is
+    a frame if it has half of the text or more, or if nothing else is left."""
+    kept, doubtful = np.full(len(sizes), not page.main), list(page.forms)
+    for start, end, _ in page.main:
+        kept[start:end] = True
+    for part in page.beside:
+        if any(part.start <= start < end <= part.end for start, end, _ in page.main):
+            doubtful.append(part)
+        else:
+            kept[part.start : part.end] = False
+    sizes = sizes * kept
+    rest = kept.copy()
+    for start, end, _ in doubtful:
+        if 2 * sizes[start:end].sum() < sizes.sum():
+            rest[start:end] = False
+    return rest if rest.any() else kept
 
 
 def main_text(page: Page, is_template: Callable[[int], bool]) -> str:
     """The blocks of the article (of the whole page, if none is marked) without deleted elements.
 
     Templates stay in a marked article, and where they hold most of the page's text."""
-    kept = np.full(len(page.blocks), not page.main)
-    for start, end, _ in page.main:
-        kept[start:end] = True
-    for start, end, _ in page.beside:
-        kept[start:end] = False
+    sizes = np.array([len(b) for b in page.blocks], np.int64)
+    kept = _article(page, sizes)
     if not page.main:
-        sizes = np.array([len(b) for b in page.blocks], np.int64) * kept
+        sizes *= kept
         most, content = MOST * sizes.sum(), np.zeros(len(kept), bool)
         for start, end, key in reversed(page.containers):  # outer ones first
             if kept[start:end].any() and not content[start:end].all() and is_template(key):

@@ -227,6 +227,16 @@ def test_page_text_keeps_what_recurs_by_chance(spark):
     assert texts[413:] == [f"All of the text, which is long and in two halves of like length No {i}" for i in range(12)]
 
 
+def test_page_text_in_frames_named_after_parts_beside(spark):
+    article = "<article><p>The article</p><div class='comments-area'><article>First!</article></div></article>"
+    frames = ["<div class='layout has-sidebar'>{}</div>", "<div class='post no-comments'>{}</div>", "<div class='sidebar'>{}</div>", "<form>{}</form>",
+              "<main><div id='related'>{}</div></main>"]
+    rows = [(None, "<nav>Menu</nav>" + frame.format(text)) for frame in frames for text in (article, "<article>The</article><article>article</article>")]
+    rows += [(None, "<form><div id='site-footer'>Us</div><p>The article</p></form>"), (None, "<div class='post no-comments'>The article</div>"),
+             (None, "<p>The article</p><form>Search</form>"), (None, "<article>The article</article><div class='related'><article>Teaser</article></div>")]
+    assert texts_of(spark, rows) == ["The article"] * len(rows)
+
+
 def test_empty_tables(spark, docs):
     none = stored(docs.limit(0), "none")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
