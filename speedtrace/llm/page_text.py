@@ -26,12 +26,14 @@ MIN_SHARE = 0.05  # of the different pages of a host
 MOST = 0.75  # of a page's text: a container with more is what the page is about, however often it recurs
 BROADCAST_TEMPLATES = 1_000_000
 
-# Elements without text of the page; their content isn't markup.
-RAW = "script|style|template|noscript|textarea|iframe|svg|title|select|object|math"
+# Elements without text of the page. The first ones hold no markup and last until their end tag or the end of the page; without
+# an end tag, only the tags of the others are skipped. A formula's annotation repeats it in another notation.
+RAW = "script|style|title|textarea"
+HIDDEN = "template|noscript|iframe|svg|select|object|annotation|annotation-xml"
 ASIDE = frozenset("nav header footer aside form button dialog menu head".split())
 CONTAINERS = frozenset("div section ul ol dl table figure details fieldset nav header footer aside form".split())
 INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
-                   "sub sup time tt u var wbr img".split())
+                   "sub sup time tt u var wbr img svg".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 MAIN = frozenset(("article", "main"))
 # Names in a class, id or role that mark parts beside the article. Only whole names count: "has-sidebar" or "no-comments"
@@ -43,7 +45,8 @@ BESIDE = re.compile(
     r"(?:[-_]*(?:area|bar|block|box|buttons?|container|form|icons|inner|items?|links|list|menu|posts|articles|section|signup|slot|widget|wrap|wrapper|\d))*", re.I)
 NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|"
+    rf"<!--.*?(?:-->|\Z)|<(?:svg|math)(?:\s[^>]*)?/>|<({RAW})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|"
+    rf"<({HIDDEN})(?=[\s/>])[^>]*>.*?</\2\s*>|<[!?][^>]*>|"
     r"""<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<(/?)([a-z][^\s/>]*)([^>]*)>""", re.I | re.S)
 
 
@@ -99,11 +102,11 @@ def parse(page: str, host: str) -> Page:
         if found.start() > at:
             text.append(page[at : found.start()])
         at = found.end()
-        tag = (found[3] or found[6] or "").lower()
+        tag = (found[4] or found[7] or "").lower()
         if not tag or tag in INLINE:
             continue
         flush()
-        if found[2] or found[5]:
+        if found[3] or found[6]:
             if any(frame[0] == tag for frame in stack):
                 while stack[-1][0] != tag:
                     close()
@@ -111,7 +114,7 @@ def parse(page: str, host: str) -> Page:
         elif tag not in VOID:
             while stack and stack[-1][0] == "p" or stack and stack[-1][0] == tag and tag in ("li", "tr", "td", "th", "dt", "dd", "option"):
                 close()  # these end where the next block or the next of their kind begins
-            aside = tag in ASIDE or tag not in ("html", "body") and _named_beside(found[4] or found[7] or "")
+            aside = tag in ASIDE or tag not in ("html", "body") and _named_beside(found[5] or found[8] or "")
             stack.append((tag, len(blocks), len(parts), aside))
             parts.append(f"<{tag}>")
     text.append(page[at:])

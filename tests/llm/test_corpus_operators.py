@@ -237,6 +237,13 @@ def test_page_text_in_frames_named_after_parts_beside(spark):
     assert texts_of(spark, rows) == ["The article"] * len(rows)
 
 
+def test_page_text_after_drawings_and_in_formulas(spark):
+    formula = "<math><mi>x</mi><mo>=</mo><mn>12</mn><annotation encoding='tex'>x=12</annotation></math>"
+    rows = ["One <svg class='i'/>two", "One <svg class='i'>two", "One <svg><text>no</text></svg>two", "One <svg/>two<svg><text>no</text></svg>", "One <math/>two",
+            f"<article>If {formula} then</article>", "One two<script>var a", "One two<title/>no"]
+    assert texts_of(spark, [(None, row) for row in rows]) == [*["One two"] * 5, "If x = 12 then", "One two", "One two"]
+
+
 def test_empty_tables(spark, docs):
     none = stored(docs.limit(0), "none")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
