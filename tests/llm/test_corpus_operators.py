@@ -191,6 +191,15 @@ def test_language_model_is_normalised_and_learns_context(spark):
     assert rows.loc[300, "n_tokens"] == 1 and rows.loc[301, "n_known"] == 1 and np.isfinite(rows["score"]).all()
 
 
+def test_language_model_learns_which_word_of_a_class_follows(spark):
+    rng = random.Random(9)
+    pairs = [f"a{i}ing b{i}ing" for i in range(60)]  # all words share their last letters, and so a class
+    docs = spark.createDataFrame([*enumerate(" ".join(rng.choices(pairs, k=100)) for _ in range(600)), (600, "a50ing b50ing"), (601, "a50ing b51ing")], "doc_id long, text string")
+    rows = language_model.score_texts(docs, docs.where("doc_id < 500")).toPandas().set_index("doc_id")
+    assert rows.loc[600, "score"] > rows.loc[601, "score"] + 1
+    assert (rows.loc[500:599, "score"] > 0.75 * rows.loc[500:599, "base_score"]).all()  # half of the words follow from the one before
+
+
 PAGE = """<html><head><title>t</title><script>var x="</p>";</script></head><body><nav>menu</nav><div class="ad">buy</div>{main}
 <div><p>All rights reserved by us</p></div><footer>&copy; us</footer>"""
 
