@@ -1,4 +1,4 @@
-"""Word shingles of whole texts as sets of 64-bit hashes."""
+"""Words of whole texts and rolling hashes over them, computed for many texts at once."""
 
 from __future__ import annotations
 
@@ -21,12 +21,23 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def word_codes(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The distinct lower-cased words of some texts, all words end to end by number, and each text's offsets.
+def text_slices(texts: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Some texts at a time, of `most` bytes together or a single longer one, with the place of the first. Null is empty."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < len(texts):
+        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + most, "right")))
+        yield at, texts.slice(at, to - at)
+        at = to
+
 
-    A-Z are lower-cased; words are runs of anything but ASCII white space. An empty string may be among the distinct
-    words but never among a text's words."""
-    lists = pc.ascii_split_whitespace(pc.ascii_lower(texts))
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words of some texts, all words end to end by number, and each text's offsets.
+
+    Words are runs of anything but ASCII white space. An empty string may be among the distinct words but never among
+    a text's words."""
+    lists = pc.ascii_split_whitespace(texts)
     coded = lists.flatten().dictionary_encode()
     codes = coded.indices.to_numpy()
     real = pc.binary_length(coded.dictionary).to_numpy(zero_copy_only=False)[codes] > 0 if len(codes) else np.zeros(0, bool)
@@ -34,30 +45,36 @@ def word_codes(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return coded.dictionary, codes[real], offsets
 
 
+def word_codes(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """As split_words, with A-Z in lower case."""
+    return split_words(pc.ascii_lower(texts))
+
+
 def hashed_words(words: pa.Array) -> np.ndarray:
     return pd.util.hash_array(words.to_numpy(zero_copy_only=False), categorize=False) if len(words) else np.zeros(0, np.uint64)
 
 
+def rolled(words: np.ndarray, width: int) -> np.ndarray:
+    """The hash of the `width` words from each place on; the last places, with fewer words after them, have no meaning."""
+    sums = np.zeros(len(words), np.uint64)
+    for k in range(min(width, len(words))):
+        some = sums[: len(words) - k]
+        some *= _GOLDEN
+        some += words[k:]
+    return mixed(sums)
+
+
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[np.ndarray]:
     """The distinct shingles of each text, sorted; a shorter text is one shingle, one without words has none."""
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
-    at = 0
-    while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + SLICE_BYTES, "right")))
-        distinct, codes, offsets = word_codes(texts.slice(at, to - at))
+    for _, some in text_slices(texts):
+        distinct, codes, offsets = word_codes(some)
         words = hashed_words(distinct)[codes]
-        rolled = np.zeros(len(words), np.uint64)
-        for k in range(width):
-            rolled[: len(words) - k or None] *= _GOLDEN
-            rolled[: len(words) - k or None] += words[k:]
-        rolled = mixed(rolled)
+        shingles = rolled(words, width)
         for a, b in zip(offsets[:-1], offsets[1:]):
             if b - a >= width:
-                yield np.unique(rolled[a : b - width + 1])
+                yield np.unique(shingles[a : b - width + 1])
             else:
                 whole = np.zeros(min(1, b - a), np.uint64)
                 for w in words[a:b]:
                     whole = mixed(whole * _GOLDEN + w + np.uint64(b - a))
                 yield whole
-        at = to

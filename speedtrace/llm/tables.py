@@ -25,6 +25,11 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def enclosed(docs: DataFrame) -> DataFrame:
+    """The columns of a table as fields of one column, `own`, so that columns added for a while can't clash with them."""
+    return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("own"))
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """Number the rows of a stored table by their place in it (`_row`), the same in every read."""
     return docs.withColumn("_row", F.monotonically_increasing_id())
