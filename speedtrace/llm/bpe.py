@@ -1,6 +1,6 @@
 """Byte-pair encoding and decoding with a pair occurrence index.
 
-The new words of a batch stand end to end as one row of symbols. An index maps every mergeable pair to all its
+New words stand end to end as one row of symbols. An index maps every mergeable pair to all its
 positions. The pair of the lowest rank is merged at all of them at once, and only the lists of the pairs around
 these positions change. A merge can only create pairs of higher rank, so ranks are done in ascending order.
 """
@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from speedtrace.llm.tables import corpus_table
 from speedtrace.llm.wordcodec import WordCodec, tokenizer_path
 
+INDEX_SYMBOLS = 200_000  # words are indexed together up to so many symbols
 # The split pattern of byte-level tokenizers: contractions, then letters, digits and other signs with one space
 # before them, then white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -58,8 +59,16 @@ class PairIndexTokenizer:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the number of ids of each."""
+        done: list[np.ndarray] = []
         symbols: list[int] = []
-        word_starts, text_ends, of_byte = [], [], self.of_byte
+        word_starts, text_ends, of_byte, before = [], [], self.of_byte, 0
+
+        def merge() -> None:
+            self._merge_all(symbols, word_starts)
+            done.append(np.array(symbols, np.int32))
+            symbols.clear()
+            word_starts.clear()
+
         for text in texts:
             for piece in self.cut(text) if "<|" in text else (text,):
                 if piece in self.special:
@@ -67,11 +76,14 @@ class PairIndexTokenizer:
                     symbols.append(self.special[piece])
                     continue
                 for word in self.split(piece):
+                    if len(symbols) > INDEX_SYMBOLS:
+                        before += len(symbols)
+                        merge()
                     word_starts.append(len(symbols))
                     symbols.extend([of_byte[b] for b in word.encode()])
-            text_ends.append(len(symbols))
-        self._merge_all(symbols, word_starts)
-        merged = np.array(symbols, np.int32)
+            text_ends.append(before + len(symbols))
+        merge()
+        merged = np.concatenate(done)
         left = merged >= 0
         return merged[left], np.diff(np.concatenate([[0], np.cumsum(left)])[np.array(text_ends, np.int64)], prepend=0)
 
@@ -129,58 +141,59 @@ def pair_index_codec(path: str) -> tuple[PairIndexTokenizer, WordCodec]:
     return _TOKENIZERS[path]
 
 
-def encode_texts(docs: DataFrame, text: str = "text", tokenizer: str | None = None) -> DataFrame:
-    """Add `ids`, the token ids of each whole text (null: none), in place of the text."""
-    path = tokenizer_path(tokenizer)
-    docs = docs.select(text, *(f"`{c}`" for c in docs.columns if c not in (text, "ids")))
-    kept = [f for f in docs.schema.fields if f.name != text]
+def _encoded(batches: Iterator[pa.RecordBatch], text: str, path: str) -> Iterator[pa.RecordBatch]:
+    """Add ids in place of the text."""
+    _, codec = pair_index_codec(path)
+    for batch in batches:
+        others = batch.drop_columns([text])
+        for at, ids, offsets in codec.slices(batch[text]):
+            lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
+            yield pa.RecordBatch.from_arrays([*others.slice(at, len(lists)).columns, lists], [*others.schema.names, "ids"])
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, codec = pair_index_codec(path)
-        for batch in batches:
-            for at, ids, offsets in codec.slices(batch[text]):
-                lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids))
-                yield pa.RecordBatch.from_arrays([*(batch[f.name].slice(at, len(lists)) for f in kept), lists],
-                                                 [*(f.name for f in kept), "ids"])
 
-    return docs.mapInArrow(encode, "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept) + "ids array<int>")
+def _decoded(batches: Iterator[pa.RecordBatch], ids: str, path: str) -> Iterator[pa.RecordBatch]:
+    """Add the text of each row's ids."""
+    tokenizer, _ = pair_index_codec(path)
+    for batch in batches:
+        flat, offsets = batch[ids].values.to_numpy(), batch[ids].offsets.to_numpy()
+        texts = [tokenizer.decode(flat[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+
+
+def _digested(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        flat, offsets = batch["ids"].values.to_numpy().astype("<u4"), batch["ids"].offsets.to_numpy()
+        yield pa.RecordBatch.from_arrays([
+            batch["doc_id"], pa.array(np.diff(offsets).astype(np.int64)),
+            pa.array([hashlib.sha256(flat[a:b]).hexdigest() for a, b in zip(offsets[:-1], offsets[1:])], pa.string()),
+            pa.array([hashlib.sha256(t.as_buffer()).hexdigest() for t in batch["decoded"]], pa.string()),
+        ], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+
+def encode_texts(docs: DataFrame, text: str = "text", tokenizer: str | None = None) -> DataFrame:
+    """Add `ids`, the token ids of each whole text (null: none), in place of the text; an own column `ids` is replaced."""
+    path = tokenizer_path(tokenizer)
+    docs = docs.select(*(f"`{c}`" for c in docs.columns if c != "ids" or c == text))
+    kept = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema.fields if f.name != text)
+    return docs.mapInArrow(lambda batches: _encoded(batches, text, path), f"{kept}ids array<int>")
 
 
 def decode_ids(rows: DataFrame, ids: str = "ids", tokenizer: str | None = None) -> DataFrame:
     """Add `decoded`, the text of each row's ids (null: empty); an own column of this name is replaced."""
     path = tokenizer_path(tokenizer)
     rows = rows.drop("decoded")
-    names = rows.columns
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, _ = pair_index_codec(path)
-        for batch in batches:
-            flat, offsets = batch[ids].values.to_numpy(), batch[ids].offsets.to_numpy()
-            texts = [tokenizer.decode(flat[a:b]) for a, b in zip(offsets[:-1], offsets[1:])]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*names, "decoded"])
-
     columns = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in rows.schema.fields)
-    return rows.mapInArrow(decode, f"{columns}decoded string")
+    return rows.mapInArrow(lambda batches: _decoded(batches, ids, path), f"{columns}decoded string")
 
 
-def digests(rows: DataFrame) -> DataFrame:
-    """Per document: n_tokens, and the SHA-256 of the ids (little-endian unsigned 32-bit) and of the decoded text."""
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            flat, offsets = batch["ids"].values.to_numpy().astype("<u4"), batch["ids"].offsets.to_numpy()
-            texts = batch["decoded"].to_pylist()
-            yield pa.RecordBatch.from_arrays([
-                batch["doc_id"], pa.array(np.diff(offsets).astype(np.int64)),
-                pa.array([hashlib.sha256(flat[a:b]).hexdigest() for a, b in zip(offsets[:-1], offsets[1:])], pa.string()),
-                pa.array([hashlib.sha256(t.encode()).hexdigest() for t in texts], pa.string()),
-            ], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
-
-    return rows.select("doc_id", "ids", "decoded").mapInArrow(
-        digest, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+def round_trips(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """Encode and decode each text in one pass: doc_id, n_tokens, and the SHA-256 of ids (little-endian unsigned 32-bit) and of the decoded text."""
+    path = tokenizer_path(tokenizer)
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _digested(_decoded(_encoded(batches, "text", path), "ids", path)),
+        "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def round_trip_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Encode and decode all documents of the corpus."""
-    docs = corpus_table(spark, folder, "documents").select("doc_id", "text")
-    return digests(decode_ids(encode_texts(docs)))
+    return round_trips(corpus_table(spark, folder, "documents"))

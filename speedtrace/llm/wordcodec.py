@@ -1,8 +1,8 @@
 """Byte-pair encoding of whole texts by their distinct words.
 
 A byte-level tokenizer never joins a letter to a following space, so a text cut before each single space can
-be encoded piece by piece. Texts repeat their words, so a task encodes every distinct piece once, keeps it in a
-bounded memo, and assembles the ids of all texts with array operations.
+be encoded piece by piece. Texts repeat their words, so a task encodes every distinct piece once, keeps those
+that recur in a bounded memo, and assembles the ids of all texts with array operations.
 """
 
 from __future__ import annotations
@@ -15,10 +15,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from speedtrace.llm.shingles import text_slices
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SPECIAL_TEXT = "<|endoftext|>"
-MEMO_WORDS = 1_000_000
-SLICE_BYTES = 6_000_000
+MEMO_BYTES = 32_000_000
+WORD_BYTES = 200  # what a remembered word takes besides its letters
 RUN_WORDS = 200
 
 # First and last bytes of the UTF-8 forms of Unicode white space (a superset: letters can share them).
@@ -80,74 +82,72 @@ def library_encoder(path: str) -> EncodeTexts:
 
 
 class WordCodec:
-    """Encodes Arrow string arrays; `encode` gives the ids of a list of texts and defines the result."""
+    """Encodes Arrow string arrays; `encode` gives the ids of a list of texts and defines the result.
+
+    Words that recur are remembered up to a number of bytes. Those that occur once among some texts, as most words of a
+    large corpus do, are forgotten with these texts."""
 
-    def __init__(self, encode: EncodeTexts, memo_words: int = MEMO_WORDS):
+    def __init__(self, encode: EncodeTexts, memo_bytes: int = MEMO_BYTES):
         self.encode_texts = encode
-        self.memo_words = memo_words
+        self.memo_bytes = memo_bytes
         self._forget()
 
     def _forget(self) -> None:
-        self.known = 0
-        self.after_space: dict[str, int] = {}
-        self.at_start: dict[str, int] = {}
+        self.memo: dict[str, int] = {}
+        self.held = 0
+        self.known = self.used = 0
         self.flat = np.zeros(1 << 16, np.int32)
-        self.used = 0
         self.starts = np.zeros(1 << 14, np.int32)
         self.sizes = np.zeros(1 << 14, np.int32)
 
-    def _learn(self, words: list[str]) -> range:
+    def _learn(self, words: list[str]) -> np.ndarray:
+        """Encode words and return the slots that hold their ids."""
         ids, sizes = self.encode_texts(words)
         total, first = int(sizes.sum()), self.known
         self.known += len(words)
-        while self.used + total > len(self.flat):
-            self.flat = np.concatenate([self.flat, np.zeros_like(self.flat)])
-        while self.known > len(self.starts):
-            self.starts = np.concatenate([self.starts, np.zeros_like(self.starts)])
-            self.sizes = np.concatenate([self.sizes, np.zeros_like(self.sizes)])
+        if self.used + total > len(self.flat):
+            self.flat = np.concatenate([self.flat, np.zeros(max(total, len(self.flat)), np.int32)])
+        if self.known > len(self.starts):
+            more = np.zeros(max(len(words), len(self.starts)), np.int32)
+            self.starts, self.sizes = np.concatenate([self.starts, more]), np.concatenate([self.sizes, more])
         self.flat[self.used : self.used + total] = ids
         self.sizes[first : self.known] = sizes
         self.starts[first : self.known] = self.used + np.cumsum(sizes) - sizes
         self.used += total
-        return range(first, self.known)
-
-    def _slots_of(self, words: list[str], memo: dict[str, int], before: str) -> np.ndarray:
-        slots = np.fromiter(map(memo.get, words, repeat(-1)), np.int32, len(words))
-        new = np.flatnonzero(slots < 0)
-        if len(new):
-            names = dict.fromkeys(words[i] for i in new)
-            memo.update(zip(names, self._learn([before + w for w in names])))
-            slots[new] = [memo[words[i]] for i in new]
-        return slots
+        return np.arange(first, self.known)
 
     def slices(self, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Yield (index of the first text, ids of some texts end to end, offsets of each text's ids)."""
-        texts = pc.fill_null(texts, "").cast(pa.large_string())
-        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
-        at = 0
-        while at < len(texts):
-            before = ends[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
-            yield at, *self._encode(texts.slice(at, to - at))
-            at = to
+        for at, some in text_slices(texts):
+            yield at, *self._encode(some)
 
     def _encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self.known > self.memo_words:
-            self._forget()
         lists = pc.split_pattern(texts, " ")
         pieces = lists.flatten()
         bounds = lists.offsets.to_numpy() - lists.offsets[0].as_py()
         coded = pieces.dictionary_encode()
-        codes = coded.indices.to_numpy()
-        first = bounds[:-1]
-        slots = self._slots_of(coded.dictionary.to_pylist(), self.after_space, " ")[codes]
-        slots[first] = self._slots_of(pieces.take(pa.array(first)).to_pylist(), self.at_start, "")
+        codes, words = coded.indices.to_numpy(), coded.dictionary.to_pylist()
+        slots = np.fromiter(map(self.memo.get, words, repeat(-1)), np.int32, len(words))
+        new = np.flatnonzero(slots < 0)
+        recur = np.bincount(codes, minlength=len(words))[new] > 1
+        names = [words[i] for i in new[recur]]
+        slots[new[recur]] = self._learn([" " + w for w in names])
+        self.memo.update(zip(names, slots[new[recur]].tolist()))
+        self.held += sum(map(len, names)) + WORD_BYTES * len(names)
+        kept = self.known, self.used
+        slots[new[~recur]] = self._learn([" " + words[i] for i in new[~recur]])
+        slots = slots[codes]
+        first = pieces.take(pa.array(bounds[:-1])).dictionary_encode()
+        slots[bounds[:-1]] = self._learn(first.dictionary.to_pylist())[first.indices.to_numpy()]
 
         whole = self._undivided(texts, coded.dictionary, codes, bounds)
         sizes = self.sizes[slots]
         ends = np.cumsum(sizes, dtype=np.int64)
         offsets = np.concatenate([[0], ends[bounds[1:] - 1]])
         ids = self.flat[np.repeat(self.starts[slots] - (ends - sizes), sizes) + np.arange(ends[-1])]
+        self.known, self.used = kept
+        if self.held > self.memo_bytes:
+            self._forget()
         if len(whole):
             parts = np.split(ids, offsets[1:-1])
             own, sizes = self.encode_texts(texts.take(pa.array(whole)).to_pylist())
@@ -180,7 +180,7 @@ _CODECS: dict[str, WordCodec] = {}
 
 
 def library_codec(path: str) -> WordCodec:
-    """The Python worker's codec for a tokenizer file; its memo serves the worker's next tasks too."""
+    """The Python worker's codec for a tokenizer file; its bounded memo serves the worker's next tasks too."""
     if path not in _CODECS:
         _CODECS[path] = WordCodec(library_encoder(path))
     return _CODECS[path]
