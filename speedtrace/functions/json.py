@@ -13,6 +13,8 @@ decodings are used, both single-pass and built in:
   string, a string rather than a number).
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -38,19 +40,39 @@ def last_values(fields: Column) -> Column:
     return F.when(F.size(names) == F.size(fields), fields).otherwise(F.map_from_arrays(names, last))
 
 
-def _one_object(text: Column | str, value_type: str) -> Column:
-    """Parse text that is exactly one JSON object.
+END = "end of text"
+STRICT = {"allowSingleQuotes": "false"}
+
+
+def closed_list(items: Column, text: Column) -> tuple[Column, Column]:
+    """JSON items as a list with one more object behind them, and the value that its field ``end of text`` has.
+
+    Spark's parser stops after the first complete value. Only if the list is read up to this object was there nothing
+    else in the text; its value is a hash of the text, so that no text can hold it by chance."""
+    mark = F.xxhash64(text).cast("string")
+    return F.concat(F.lit("["), items, F.lit(f'{{"{END}":"'), mark, F.lit('"}]')), mark
 
-    Spark's parser stops after the first value, so the text is parsed as the only element of a list: anything
-    behind the object then makes the list invalid or longer."""
-    t = _col(text)
-    found = F.from_json(F.concat(F.lit("["), t, F.lit("]")), f"array<map<string,{value_type}>>", {"allowSingleQuotes": "false"})
-    return F.transform(F.array(found), lambda f: F.when((F.size(f) == 1) & t.rlike(r"\}\s*\z"), last_values(f[0])))[0]
+
+def _whole(text: Column, element: str, end: Callable[[Column], Column], value: Callable[[Column], Column] = lambda v: v) -> Column:
+    """The value of a text that is exactly one JSON object; null for any other text."""
+    listed, mark = closed_list(F.concat(text, F.lit(",")), text)
+    found = F.from_json(listed, f"array<{element}>", STRICT)
+    return F.transform(F.array(found), lambda f: F.when((F.size(f) == 2) & (end(f[1]) == mark), value(f[0])))[0]
+
+
+def json_record(text: Column | str, fields: str) -> Column:
+    """Parse one JSON object into a struct of the declared fields; null if not an object."""
+    return _whole(_col(text), f"struct<{fields}, `{END}`: string>", lambda last: last[END])
 
 
 def json_map(text: Column | str) -> Column:
     """Parse one JSON object into ``map<string,string>`` of rendered values; null if not an object."""
-    return _one_object(text, "string")
+    return _whole(_col(text), "map<string,string>", lambda last: last[END], last_values)
+
+
+def json_variant_map(text: Column | str) -> Column:
+    """Parse one JSON object into ``map<string,variant>``; null if not an object."""
+    return _whole(_col(text), "map<string,variant>", lambda last: F.try_variant_get(last[END], "$", "string"), last_values)
 
 
 def json_groups(text: Column | str, names: tuple[str, ...]) -> Column:
@@ -58,11 +80,6 @@ def json_groups(text: Column | str, names: tuple[str, ...]) -> Column:
     return F.from_json(_col(text), ", ".join(f"{n} map<string,string>" for n in names))
 
 
-def json_variant_map(text: Column | str) -> Column:
-    """Parse one JSON object into ``map<string,variant>``; null if not an object."""
-    return _one_object(text, "variant")
-
-
 def json_type(v: Column | str) -> Column:
     """JSON type name of a variant value (``BIGINT``, ``STRING``, ``OBJECT<...>``, ``VOID`` ...)."""
     return F.schema_of_variant(_col(v))

@@ -1,29 +1,22 @@
 """Row-shaping operators: admission, wide-to-long melting of metrics into
-points, percentile entries, tag maps, JSON flattening and latest-version
+points, tag maps, JSON flattening and latest-version
 selection.  Each is a DataFrame-to-DataFrame function of built-in Spark
 expressions."""
 
 from speedtrace.operators.reshape import (
     admit_reports,
     melt_metrics,
-    explode_percentiles,
     tags_from_columns,
-    tags_from_json,
     as_text,
-    empty_points,
 )
-from speedtrace.operators.flatten import flatten_records, flatten_json
+from speedtrace.operators.flatten import flatten_json
 from speedtrace.operators.latest import latest_by
 
 __all__ = [
     "admit_reports",
     "melt_metrics",
-    "explode_percentiles",
     "tags_from_columns",
-    "tags_from_json",
     "as_text",
-    "empty_points",
-    "flatten_records",
     "flatten_json",
     "latest_by",
 ]

@@ -225,18 +225,6 @@ def point_store_state(records: DataFrame) -> DataFrame:
     )
 
 
-DECLARED_SCHEMA = (
-    "timestamp string, runId string, testPlanId string, projectName string, url string, resultLink string, "
-    "performance struct<{perf}, cumulativeLayoutShift: double>, "
-    "asset struct<{asset}>, "
-    "tags struct<{tags}>"
-).format(
-    perf=", ".join(f"{n}: bigint" for n in DECLARED_PERFORMANCE),
-    asset=", ".join(f"{n}: bigint" for n in DECLARED_ASSET),
-    tags=", ".join(f"{n}: string" for n in DECLARED_TAGS),
-)
-"""Declared page-report schema: the 18 known metrics, typed; other fields are ignored."""
-
 DECLARED_PERFORMANCE_STRUCT = ", ".join(f"{n} bigint" for n in DECLARED_PERFORMANCE) + ", cumulativeLayoutShift double"
 DECLARED_ASSET_STRUCT = ", ".join(f"{n} bigint" for n in DECLARED_ASSET)
 DECLARED_TAGS_STRUCT = ", ".join(f"{n} string" for n in DECLARED_TAGS)

@@ -17,7 +17,7 @@ from speedtrace import POINT_TTL
 from speedtrace.functions.stats import nearest_rank
 from speedtrace.functions.urls import series_key
 from speedtrace.functions.numbers import epoch_timestamp, strict_long
-from speedtrace.operators.reshape import as_text, melt_metrics
+from speedtrace.operators.reshape import admit_reports, as_text, melt_metrics
 
 PERFORMANCE_METRICS = ("ttfb", "firstPaint", "domInteractive", "domContentLoaded", "speedIndex",
                        "largestContentfulPaint", "pageLoadTime", "fullyLoaded", "cumulativeLayoutShift",
@@ -72,6 +72,19 @@ def page_report_points(reports: DataFrame, timestamp_as_text: bool = False) -> D
     )
 
 
+REPORT_COLUMNS = ("timestamp", "runId", "testPlanId", "projectName", "url", "resultLink", "performance", "asset", "tags")
+
+
+def inferred_report_points(reports: DataFrame) -> DataFrame:
+    """Points of reports whose columns were inferred from a batch of messages.
+
+    Every field of performance and asset is a metric, so new ones need no change here. Other unknown fields are no
+    metrics. What no message of the batch has is null; without any timestamp or testPlanId the batch has no points."""
+    admitted = admit_reports(reports, required=("timestamp", "testPlanId"))
+    return page_report_points(admitted.select(*(F.col(c) if c in reports.columns else F.lit(None).cast("string").alias(c) for c in REPORT_COLUMNS)),
+                              timestamp_as_text=True)
+
+
 def url_series_keys(reports: DataFrame) -> DataFrame:
     """Each distinct URL with its series key and number of reports."""
     return reports.where(F.col("url").isNotNull()).groupBy("url").agg(F.count(F.lit(1)).alias("reports")) \
@@ -279,7 +292,7 @@ def page_metric_minute_rollup(reports: DataFrame) -> DataFrame:
     entries = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(f"performance.{m}").cast("double").alias("v"))
                         for m in PERFORMANCE_METRICS])
     long = r.select("testPlanId", "series_url",
-                    epoch_timestamp(F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(60))).alias("minute"),
+                    epoch_timestamp(F.try_subtract(F.col("timestamp"), F.pmod(F.col("timestamp"), F.lit(60)))).alias("minute"),
                     F.inline(entries)).where(F.col("v").isNotNull())
     return long.groupBy("testPlanId", "series_url", "metric", "minute").agg(
         F.count(F.lit(1)).alias("n"), F.min("v").alias("min_v"), F.max("v").alias("max_v"), F.avg("v").alias("avg_v"))

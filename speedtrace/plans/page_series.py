@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from speedtrace.functions.json import json_variant_map
 from speedtrace.functions.numbers import epoch_timestamp, strict_long
 from speedtrace.functions.urls import series_key
 from speedtrace.plans.page_points import METRIC_GROUPS, keyed_point_rows, page_reports_from_messages, tags_from_key
@@ -73,7 +74,7 @@ def heavy_hitter_urls(records: DataFrame, k: int = 20) -> DataFrame:
     bounded by the distinct series in it; the result is exact, which meets
     any approximate-count bound."""
     text = F.when(F.is_valid_utf8(F.col("value").cast("string")), F.col("value").cast("string"))
-    parsed = records.select(F.from_json(text, "map<string,variant>").alias("v")).where(F.col("v").isNotNull())
+    parsed = records.select(json_variant_map(text).alias("v")).where(F.col("v").isNotNull())
     url = parsed.where(F.schema_of_variant(F.col("v")["url"]) == "STRING") \
         .select(series_key(F.try_variant_get(F.col("v")["url"], "$", "string")).alias("series_url"))
     counts = url.groupBy("series_url").agg(F.count(F.lit(1)).alias("est_reports"))

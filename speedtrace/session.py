@@ -43,6 +43,11 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder for this run under the session's checkpoint folder.
 

@@ -2,7 +2,7 @@
 format, named SQL views and files of comma-separated JSON fragments."""
 
 from speedtrace.sources.tables import read_table, read_as_view, read_stream, landed_table
-from speedtrace.sources.kafka import read_kafka, kafka_values, decoded_messages
+from speedtrace.sources.kafka import read_kafka, kafka_values
 from speedtrace.sources.fragments import read_json_fragments, parse_fragment_files
 
 __all__ = [
@@ -12,7 +12,6 @@ __all__ = [
     "landed_table",
     "read_kafka",
     "kafka_values",
-    "decoded_messages",
     "read_json_fragments",
     "parse_fragment_files",
 ]

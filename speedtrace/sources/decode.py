@@ -10,19 +10,24 @@ a batch does not exist in it.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from speedtrace.functions.json import json_map
+from speedtrace.session import path_exists
+from speedtrace.sinks.tables import BatchFolder
 from speedtrace.streaming.ingest import ingest
 
 
 def message_lines(records: DataFrame) -> DataFrame:
-    """Valid UTF-8 message texts as single JSON lines (raw line breaks can only
+    """The messages that are one UTF-8 JSON object, as single lines (raw line breaks can only
     be white space between JSON tokens, so they become spaces)."""
     text = F.when(F.is_valid_utf8(F.col("value").cast("string")), F.col("value").cast("string"))
-    return records.select(F.regexp_replace(text, r"[\r\n]+", " ").alias("value")).where(F.col("value").isNotNull())
+    return records.where(json_map(text).isNotNull()).select(F.regexp_replace(text, r"[\r\n]+", " ").alias("value"))
 
 
 def infer_reports(records: DataFrame, folder: str) -> DataFrame:
@@ -31,22 +36,34 @@ def infer_reports(records: DataFrame, folder: str) -> DataFrame:
     return records.sparkSession.read.option("mode", "DROPMALFORMED").json(folder)
 
 
+class BatchSchemas:
+    """Decodes each micro-batch with a schema of its own, kept in a folder beside the stream's checkpoint.
+
+    A batch that is replayed is read with the schema that it had before."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def decode(self, records: DataFrame, batch_id: int) -> DataFrame:
+        spark, lines, kept = records.sparkSession, f"{self.folder}/messages/batch={batch_id}", f"{self.folder}/schemas/batch={batch_id}"
+        if path_exists(spark, f"{kept}/_SUCCESS"):
+            schema = StructType.fromJson(json.loads(spark.read.text(kept).first()[0]))
+            message_lines(records).write.mode("overwrite").text(lines)
+        else:
+            schema = infer_reports(records, lines).schema
+            spark.createDataFrame([(schema.json(),)], "value string").coalesce(1).write.mode("overwrite").text(kept)
+        return spark.read.schema(schema).json(lines)
+
+
 def inferred_fields(spark: SparkSession, streams: Mapping[str, DataFrame], folder: str) -> DataFrame:
     """Run each topic stream to the end, inferring every micro-batch's schema;
     one row per (topic, batch, top-level field) with its inferred type."""
     for topic, stream in streams.items():
-        state = {"batch": 0}
-
-        def decode(batch: DataFrame, topic=topic, state=state) -> DataFrame:
-            state["batch"] += 1
-            return infer_reports(batch, f"{folder}/{topic}/batch-{state['batch']}")
-
-        def write_fields(decoded: DataFrame, topic=topic, state=state) -> None:
-            rows = [(topic, state["batch"], f.name, f.dataType.simpleString()) for f in decoded.schema.fields]
-            decoded.sparkSession.createDataFrame(rows, "topic string, batch bigint, field string, type string") \
-                .write.mode("append").parquet(f"{folder}/{topic}/fields")
+        def fields(batch: DataFrame, batch_id: int, topic: str = topic) -> DataFrame:
+            decoded = BatchSchemas(f"{folder}/{topic}").decode(batch, batch_id)
+            rows = [(topic, batch_id + 1, f.name, f.dataType.simpleString()) for f in decoded.schema.fields]
+            return spark.createDataFrame(rows, "topic string, batch bigint, field string, type string")
 
-        q = ingest(stream, lambda batch, side: [("fields", batch)], {"fields": write_fields}, decode=decode,
-                   checkpoint=f"{folder}/{topic}/checkpoint", available_now=True)
-        q.awaitTermination()
-    return spark.read.parquet(*[f"{folder}/{t}/fields" for t in streams])
+        ingest(stream, None, {"fields": BatchFolder(f"{folder}/{topic}/fields")}, decode=fields,
+               checkpoint=f"{folder}/{topic}/checkpoint", available_now=True).awaitTermination()
+    return spark.read.option("recursiveFileLookup", "true").parquet(*[f"{folder}/{t}/fields" for t in streams])

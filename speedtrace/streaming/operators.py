@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from speedtrace.functions.json import json_map
 from speedtrace.functions.numbers import epoch_timestamp, repaired_seconds, strict_long
-from speedtrace.functions.urls import series_key
 
 
 def window_rollup(records: DataFrame, window: str = "5 minutes", watermark: str = "2 hours") -> DataFrame:
@@ -33,9 +32,3 @@ def window_rollup(records: DataFrame, window: str = "5 minutes", watermark: str
         F.avg("plt").alias("mean_load")).select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
         "testPlanId", "reports", "min_load", "max_load", "mean_load")
-
-
-def url_series(records: DataFrame) -> DataFrame:
-    """Series keys of the page URLs in a stream (for live cardinality dashboards)."""
-    text = F.when(F.is_valid_utf8(F.col("value").cast("string")), F.col("value").cast("string"))
-    return records.select(series_key(json_map(text)["url"]).alias("series_url"))
