@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speedtrace.llm.tables import corpus_table
+from speedtrace.llm.tables import corpus_table, shielded
 
 SALTS = 16
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -28,7 +28,7 @@ def mark_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     then the one with the smallest doc_id (null last), then the first row of the table, so exactly one row of each
     group has `kept`. All columns are kept; own columns of the four names are replaced. `docs` has to be a stored
     table, since rows that tie in all else are told apart by their place in it."""
-    docs = docs.drop("keep_id", "group_size", "kept", "text_sha256")
+    docs, unshielded = shielded(docs.drop("keep_id", "group_size", "kept", "text_sha256"))
     body = normalised(F.col("text"))
     # The largest value wins: most characters, then smallest id, then first place.
     claim = F.struct(F.char_length(F.coalesce("text", F.lit(""))).alias("chars"), (-F.col("doc_id")).alias("id"),
@@ -40,9 +40,9 @@ def mark_copies(docs: DataFrame, salts: int = SALTS) -> DataFrame:
     groups = (by_task.groupBy("text_sha256", "_check", "_body")
               .agg(F.max("_claim").alias("_best"), F.sum("_rows").alias("group_size")).drop("_body"))
     members = keyed.drop("_body")
-    return members.join(groups, ["text_sha256", "_check"]).select(
-        *(members[c] for c in docs.columns), (-F.col("_best.id")).alias("keep_id"), "group_size",
-        (F.col("_claim.place") == F.col("_best.place")).alias("kept"), "text_sha256")
+    return unshielded(members.join(groups, ["text_sha256", "_check"]).select(
+        *(members[f"`{c}`"] for c in docs.columns), (-F.col("_best.id")).alias("keep_id"), "group_size",
+        (F.col("_claim.place") == F.col("_best.place")).alias("kept"), "text_sha256"))
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from speedtrace.llm.language_id import held_out
 from speedtrace.llm.shingles import hashed_words, mixed, word_codes
-from speedtrace.llm.tables import corpus_table, stored
+from speedtrace.llm.tables import corpus_table, shielded, stored
 
 OWN_CLASS, TAILS = 32, 32
 CLASSES = OWN_CLASS + TAILS
@@ -269,7 +269,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     place that its class keeps for such words. Null texts are empty ones: they score their end. If there is no training
     text, all words are unknown. Own columns of these names are replaced."""
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    docs = docs.drop(*added)
+    docs, unshielded = shielded(docs.drop(*added))
     others = [f for f in docs.schema.fields if f.name != "text"]
     context = docs.sparkSession.sparkContext
     counts = stored(count_words(training), "word-counts")
@@ -316,9 +316,9 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     rare = rare.groupBy("_row").agg(F.count("*").alias("_more"), F.sum(F.log10(F.col("many") + 1)).alias("_sum"), F.sum("gain").alias("_gain"))
     more, extra, gain = F.coalesce("_more", F.lit(0)), F.coalesce("_sum", F.lit(0.0)), F.coalesce("_gain", F.lit(0.0))
     size = float(np.log10(vocab.value.tokens + vocab.value.distinct + 1))
-    return scored.join(rare, "_row", "left").select(
+    return unshielded(scored.join(rare, "_row", "left").select(
         *(f"`{f.name}`" for f in others), "n_tokens", (F.col("_known") + more).alias("n_known"), F.lit(vocab.value.tokens).cast("long").alias("train_tokens"),
-        (F.col("_base") + extra - F.col("n_tokens") * size).alias("base_score"), (F.col("_score") + extra + gain).alias("score"))
+        (F.col("_base") + extra - F.col("n_tokens") * size).alias("base_score"), (F.col("_score") + extra + gain).alias("score")))
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from speedtrace.llm.components import connected
 from speedtrace.llm.shingles import mixed, shingle_sets
-from speedtrace.llm.tables import corpus_table, join_rows, numbered, stored
+from speedtrace.llm.tables import corpus_table, join_rows, numbered, shielded, stored
 
 SIMILARITY = 75  # percent
 BANDS, ROWS = 40, 5
@@ -216,9 +216,10 @@ def group_near_copies(docs: DataFrame) -> DataFrame:
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """One document of each group of near copies, with the columns of docs, which has to be a stored table."""
+    docs, unshielded = shielded(docs)
     rows = numbered(docs)
     dropped = stored(group_near_copies(rows).where("NOT kept").select("_row"), "near-dropped")
-    return join_rows(rows, dropped, "left_anti").select(docs.columns)
+    return unshielded(join_rows(rows, dropped, "left_anti").drop("_row"))
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from speedtrace.llm.tables import corpus_table, stored
+from speedtrace.llm.tables import corpus_table, shielded, stored
 from speedtrace.llm.token_files import with_end_ids
 from speedtrace.llm.wordcodec import library_codec, tokenizer_path
 
@@ -94,7 +94,7 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = SEQUENCE_TOK
     Pieces in a sequence follow one another from offset 0 without gaps. All columns are kept; own columns named
     sequence_id or offset are replaced. Pieces without a length, or of no tokens, get nulls. A length over the
     capacity is an error. An empty table gives an empty table."""
-    pieces = pieces.drop("sequence_id", "offset")
+    pieces, unshielded = shielded(pieces.drop("sequence_id", "offset"))
     names = pieces.columns
     size = F.when(F.col(length) > capacity, F.raise_error(F.lit(f"a piece is longer than {capacity} tokens"))).otherwise(
         F.greatest(F.coalesce(F.col(length), F.lit(0)), F.lit(0))).cast("int")
@@ -124,7 +124,7 @@ def pack(pieces: DataFrame, length: str = "length", capacity: int = SEQUENCE_TOK
                 [*names, "sequence_id", "offset"])
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
-    return rows.join(before, ["_length", "_part"]).mapInArrow(place, f"{columns}, sequence_id long, offset long")
+    return unshielded(rows.join(before, ["_length", "_part"]).mapInArrow(place, f"{columns}, sequence_id long, offset long"))
 
 
 def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

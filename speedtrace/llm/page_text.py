@@ -1,9 +1,9 @@
 """Main text of web pages, with site templates removed.
 
 Pages of a site repeat their menus, notices and boxes. Every container element of a page is hashed with all that it
-holds, and Spark counts on how many different pages of its host each hash occurs. Where no article is marked, containers
-that recur on a good share of the pages are deleted, beside the elements whose tag or class says that they are not the
-article.
+holds, and Spark counts on how many different pages of its host each hash occurs. Containers that recur on a good share
+of the pages are deleted (inside a marked article, on half of them), beside the elements whose tag or class says that they
+are not the article.
 """
 
 from __future__ import annotations
@@ -19,10 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speedtrace.llm.tables import corpus_table, stored
+from speedtrace.llm.tables import corpus_table, shielded, stored
 
 MIN_PAGES = 10
 MIN_SHARE = 0.05  # of the different pages of a host
+ARTICLE_SHARE = 0.5  # of the host's pages: what recurs on so many is no part of an article, even inside it
 MOST = 0.75  # of a page's text: a container with more is what the page is about, however often it recurs
 BROADCAST_TEMPLATES = 1_000_000
 
@@ -42,7 +43,7 @@ BESIDE = re.compile(
     r"(?:(?:site|page|main|post|entry|article|top|bottom|left|right|primary|secondary|global|user|cookie|social|ad|share|related)[-_]+)*"
     r"(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|sidebar|menu|nav|navbar|navigation|breadcrumbs?|footer|masthead|"
     r"comments?|respond|replies|share|sharing|social|related|newsletter|subscribe|popup|modal|contentinfo|complementary)"
-    r"(?:[-_]*(?:area|bar|block|box|buttons?|container|form|icons|inner|items?|links|list|menu|posts|articles|section|signup|slot|widget|wrap|wrapper|\d))*", re.I)
+    r"(?:[-_]*(?:area|author|bar|block|body|box|buttons?|container|content|form|icons|inner|items?|links|list|menu|meta|posts|articles|section|text|thread|signup|slot|widget|wrap|wrapper|\d))*", re.I)
 NAMING = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 MARKUP = re.compile(
     rf"<!--.*?(?:-->|\Z)|<(?:svg|math)(?:\s[^>]*)?/>|<({RAW})(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|"
@@ -80,6 +81,7 @@ def parse(page: str, host: str) -> Page:
     blocks, parts, text = [], [], []
     main, beside, forms, containers = [], [], [], []
     stack: list[tuple[str, int, int, bool]] = []
+    skipped: list[str] = []  # elements inside a line that are named like a part beside the article, and what is in them
 
     def flush() -> None:
         if text:
@@ -99,14 +101,22 @@ def parse(page: str, host: str) -> Page:
 
     at = 0
     for found in MARKUP.finditer(page):
-        if found.start() > at:
+        if found.start() > at and not skipped:
             text.append(page[at : found.start()])
         at = found.end()
-        tag = (found[4] or found[7] or "").lower()
-        if not tag or tag in INLINE:
+        tag, ends = (found[4] or found[7] or "").lower(), found[3] or found[6]
+        if not tag:
             continue
+        if tag in INLINE:
+            if skipped and ends and tag in skipped:
+                while skipped.pop() != tag:
+                    pass
+            elif not ends and tag not in VOID and (skipped or _named_beside(found[5] or found[8] or "")):
+                skipped.append(tag)
+            continue
+        skipped.clear()  # a block ends what was left open
         flush()
-        if found[3] or found[6]:
+        if ends:
             if any(frame[0] == tag for frame in stack):
                 while stack[-1][0] != tag:
                     close()
@@ -145,21 +155,21 @@ def _article(page: Page, sizes: np.ndarray) -> np.ndarray:
     return rest if rest.any() else kept
 
 
-def main_text(page: Page, is_template: Callable[[int], bool]) -> str:
-    """The blocks of the article (of the whole page, if none is marked) without deleted elements.
+def main_text(page: Page, share_of: Callable[[int], float | None]) -> str:
+    """The blocks of the article (of the whole page, if none is marked) without the site's templates.
 
-    Templates stay in a marked article, and where they hold most of the page's text."""
+    `share_of` gives the share of the host's pages that have a template, or None. In a marked article only those on half of
+    the pages or more go. Templates that hold most of the text stay."""
     sizes = np.array([len(b) for b in page.blocks], np.int64)
     kept = _article(page, sizes)
-    if not page.main:
-        sizes *= kept
-        most, content = MOST * sizes.sum(), np.zeros(len(kept), bool)
-        for start, end, key in reversed(page.containers):  # outer ones first
-            if kept[start:end].any() and not content[start:end].all() and is_template(key):
-                if sizes[start:end].sum() > most:
-                    content[start:end] = True
-                else:
-                    kept[start:end] = False
+    sizes *= kept
+    most, content, least = MOST * sizes.sum(), np.zeros(len(kept), bool), ARTICLE_SHARE if page.main else 0
+    for start, end, key in reversed(page.containers):  # outer ones first
+        if kept[start:end].any() and not content[start:end].all() and (share_of(key) or -1) >= least:
+            if sizes[start:end].sum() > most:
+                content[start:end] = True
+            else:
+                kept[start:end] = False
     return " ".join(b for b, k in zip(page.blocks, kept) if k)
 
 
@@ -173,7 +183,7 @@ def _pages(batch: pa.RecordBatch) -> Iterator[Page]:
 
 
 def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
-    """Keys of the containers that occur on at least `min_pages` pages and `min_share` of all pages of a host.
+    """(key, share) of the containers that occur on at least `min_pages` pages and `min_share` of all pages of a host.
 
     Pages of a host with the same article count as one, under however many addresses they are served."""
 
@@ -182,7 +192,7 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
             rows = []
             for url, page in zip(batch["url"], _pages(batch)):
                 host = _host(url.as_py())
-                whole, article = _key(host), _key(host, main_text(page, lambda key: False))
+                whole, article = _key(host), _key(host, main_text(page, lambda key: None))
                 rows += [(whole, key, article) for key in {whole, *(part.key for part in page.containers)}]
             yield pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in (zip(*rows) if rows else ((), (), ()))], ["host", "key", "article"])
 
@@ -190,7 +200,8 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
     often = stored(pages.select("url", "html").mapInArrow(keys, "host long, key long, article long").groupBy("host", "key")
                    .agg(F.count_distinct("article").alias("pages")).where(F.col("pages") >= min_pages), "recurring-containers")
     hosts = often.where("key = host").select("host", F.col("pages").alias("all_pages"))
-    return often.where("key <> host").join(hosts, "host").where(F.col("pages") >= min_share * F.col("all_pages")).select("key")
+    return often.where("key <> host").join(hosts, "host").select(
+        "key", (F.col("pages") / F.col("all_pages")).alias("share")).where(F.col("share") >= min_share)
 
 
 def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
@@ -199,27 +210,27 @@ def extract_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     A null or empty page has an empty text; pages without a url share one host. White space in a block becomes one
     space, and so does the gap between blocks. Own columns named text or n_chars are replaced. The templates go to
     all tasks while there are at most a million; beyond that, each page is joined with its own."""
-    pages = pages.drop("text", "n_chars")
+    pages, unshielded = shielded(pages.drop("text", "n_chars"))
     others = [f for f in pages.schema.fields if f.name != "html"]
     templates = stored(site_templates(pages, min_pages), "site-templates")
     few = templates.count() <= BROADCAST_TEMPLATES
-    known = pages.sparkSession.sparkContext.broadcast(frozenset(r[0] for r in templates.collect()) if few else frozenset())
+    known = pages.sparkSession.sparkContext.broadcast(dict(map(tuple, templates.collect())) if few else {})
     source = pages if few else _with_own_templates(pages, templates)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            own = [known.value] * len(batch) if few else [set(x or ()) for x in batch["_templates"].to_pylist()]
-            texts = [main_text(page, keys.__contains__) for page, keys in zip(_pages(batch), own)]
+            own = [known.value] * len(batch) if few else [dict(x or ()) for x in batch["_templates"].to_pylist()]
+            texts = [main_text(page, keys.get) for page, keys in zip(_pages(batch), own)]
             yield pa.RecordBatch.from_arrays([*(batch[f.name] for f in others), pa.array(texts, pa.string()),
                                               pa.array([len(t) for t in texts], pa.int64())],
                                              [*(f.name for f in others), "text", "n_chars"])
 
     columns = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in others)
-    return source.mapInArrow(extract, f"{columns}text string, n_chars long")
+    return unshielded(source.mapInArrow(extract, f"{columns}text string, n_chars long"))
 
 
 def _with_own_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
-    """Add _templates, the keys of the templates that occur on each page."""
+    """Add _templates, the key and share of each template on a page."""
     rows = stored(pages.withColumn("_row", F.monotonically_increasing_id()), "numbered-pages")
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,7 +239,7 @@ def _with_own_templates(pages: DataFrame, templates: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch["_row"], pa.array(lists, pa.list_(pa.int64()))], ["_row", "keys"])
 
     found = rows.select("_row", "url", "html").mapInArrow(keys, "_row long, keys array<long>").select("_row", F.explode("keys").alias("key"))
-    own = found.join(templates, "key", "left_semi").groupBy("_row").agg(F.collect_list("key").alias("_templates"))
+    own = found.join(templates, "key").groupBy("_row").agg(F.map_from_entries(F.collect_list(F.struct("key", "share"))).alias("_templates"))
     return rows.join(own, "_row", "left").drop("_row")
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from speedtrace.llm.shingles import shingle_sets
-from speedtrace.llm.tables import corpus_table, join_rows, numbered, stored
+from speedtrace.llm.tables import corpus_table, join_rows, numbered, shielded, stored
 
 SAMPLE_DOCS = 20_000
 MIN_DOCS = 10
@@ -203,10 +203,11 @@ def assess(docs: DataFrame, labels: DataFrame, host: Column, path: Column, sampl
 
 def drop_rejected(docs: DataFrame, labels: DataFrame, host: Column, path: Column) -> DataFrame:
     """The documents that are kept, with the columns of docs, which has to be a stored table."""
+    docs, unshielded = shielded(docs.select("*", host.alias("site host"), path.alias("site path")))
     rows = numbered(docs)
-    judged = assess(rows.select("_row", "doc_id", host.alias("_host"), path.alias("_path"), "text"), labels, F.col("_host"), F.col("_path"))
+    judged = assess(rows.select("_row", "doc_id", "site host", "site path", "text"), labels, F.col("site host"), F.col("site path"))
     rejected = stored(judged.where("NOT kept").select("_row"), "rejected")
-    return join_rows(rows, rejected, "left_anti").select(docs.columns)
+    return unshielded(join_rows(rows, rejected, "left_anti").drop("_row", "site host", "site path"))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,12 @@ def enclosed(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("own"))
 
 
+def shielded(docs: DataFrame) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """Rename the columns that begin with an underscore, as those of the operators' steps do, and give the way back."""
+    own = {c: f"own column {c}" for c in docs.columns if c.startswith("_")}
+    return docs.withColumnsRenamed(own), lambda rows: rows.withColumnsRenamed({new: old for old, new in own.items()})
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """Number the rows of a stored table by their place in it (`_row`), the same in every read."""
     return docs.withColumn("_row", F.monotonically_increasing_id())

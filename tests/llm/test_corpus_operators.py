@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from speedtrace.llm import (
-    bpe, components, exact_dedup, language_id, language_model, near_dedup, packing, page_text, quality, token_files, topk_search,
+    bpe, components, exact_dedup, fill_in_middle, language_id, language_model, near_dedup, packing, page_text, quality, repeated_passages, token_files,
+    topk_search, vector_codes,
 )
 from speedtrace.llm.tables import numbered, stored
 from speedtrace.llm.wordcodec import tokenizer_path
@@ -231,7 +232,7 @@ def test_page_text_keeps_what_recurs_by_chance(spark):
     texts = texts_of(spark, rows)
     plain = [re.sub("<.*?>", "", own.format(i)) for i in range(400)]
     assert texts[:400] == [t + " Salt Pepper" * (i < 12) for i, t in enumerate(plain)]
-    assert texts[400] == "Marked Site box Salt Pepper"
+    assert texts[400] == "Marked Salt Pepper"  # the box is on every page, the list on a few
     assert texts[401:413] == ["All of the text of this page"] * 12
     assert texts[413:] == [f"All of the text, which is long and in two halves of like length No {i}" for i in range(12)]
 
@@ -246,6 +247,13 @@ def test_page_text_in_frames_named_after_parts_beside(spark):
     assert texts_of(spark, rows) == ["The article"] * len(rows)
 
 
+def test_page_text_without_adverts_in_lines_and_comments(spark):
+    rows = ["<article><p>One <a class='advert' href='x'>Buy <b>now</b></a>two<span class=ad>!</span></p></article>",
+            "<article>One two<div class='comment-body'>First!</div></article>", "<article><p>One <span class='ad'>Buy<p>two</p></article>",
+            "<article>One <span class='read'>two</span><img class='ad'></article>"]
+    assert texts_of(spark, [(None, row) for row in rows]) == ["One two"] * 4
+
+
 def test_page_text_after_drawings_and_in_formulas(spark):
     formula = "<math><mi>x</mi><mo>=</mo><mn>12</mn><annotation encoding='tex'>x=12</annotation></math>"
     rows = ["One <svg class='i'/>two", "One <svg class='i'>two", "One <svg><text>no</text></svg>two", "One <svg/>two<svg><text>no</text></svg>", "One <math/>two",
@@ -253,6 +261,25 @@ def test_page_text_after_drawings_and_in_formulas(spark):
     assert texts_of(spark, [(None, row) for row in rows]) == [*["One two"] * 5, "If x = 12 then", "One two", "One two"]
 
 
+def test_own_columns_keep_their_values(spark, docs):
+    """Whatever names the steps of an operator use, a table's own columns of such names come out unchanged."""
+    names = ["_row", "_length", "_part", "_number", "_before", "_check", "_body", "_claim", "_best", "_salt", "_rows", "_host", "_path", "_templates", "_known",
+             "_base", "_score", "_rare", "_gains", "_more", "_id", "own", "spans", "id", "vector", "node", "component", "bucket"]
+    wide = stored(docs.where("doc_id IS NOT NULL").select("doc_id", "text", "lang", "source", *(F.concat(F.lit(n), F.col("doc_id")).alias(n) for n in names)), "wide")
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(20)], "doc_id long, quality int, toxic int")
+    pages = wide.withColumnsRenamed({"text": "html", "source": "url"})
+    vectors = wide.drop("text").withColumn("embedding", F.array_repeat(F.lit(0.5), 16))
+    results = {
+        "packing": packing.pack(packing.token_pieces(wide)), "copies": exact_dedup.mark_copies(wide), "near copies": near_dedup.drop_near_copies(wide),
+        "quality": quality.drop_rejected(wide, labels, F.col("_host"), F.col("lang")), "scores": language_model.score_texts(wide, wide),
+        "languages": language_id.drop_unidentified(wide), "ids": bpe.decode_ids(bpe.encode_texts(wide)), "pages": page_text.extract_text(pages),
+        "passages": repeated_passages.remove_repeats(wide), "middles": fill_in_middle.fill_in_middle(wide),
+        "codes": vector_codes.compress(vectors, vec_id="doc_id")}
+    for job, rows in results.items():
+        found = rows.select("doc_id", *names).collect()
+        assert found and all(r[n] == f"{n}{r['doc_id']}" for r in found for n in names), job
+
+
 def test_empty_tables(spark, docs):
     none = stored(docs.limit(0), "none")
     pages = spark.createDataFrame([], "page_id long, url string, html string")
