@@ -26,7 +26,6 @@ from speedtrace.llm.tables import corpus_table, enclosed, numbered, stored
 WINDOW_WORDS = 13
 BUCKET_BYTES = 12_000_000  # text whose entries meet in one bucket: about 2 million
 GROUP_BITS = 12  # findings of 4096 neighbouring documents travel together
-SPREAD_BYTES = 32_000_000  # the most that findings may take to go to every task
 NO_ID = np.iinfo(np.int64).max
 _ENTRIES = pa.schema([("bucket", pa.int64()), ("many", pa.int32()), ("rows", pa.binary()), ("places", pa.binary()),
                       ("hashes", pa.binary()), ("ranks", pa.binary())])
@@ -140,13 +139,13 @@ BLOCK_SEARCH = Search(_probes, _hits, np.uint32, np.int8)
 WINDOW_SEARCH = Search(_windows, _repeats, np.uint64, np.int64)
 
 
-def _searched(texts: DataFrame, search: Search, buckets: int, window: int) -> DataFrame:
+def _searched(docs: DataFrame, search: Search, buckets: int, window: int) -> DataFrame:
     """(_row, spans) for all documents with findings: pairs of the first place and the length of each run of places."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, ids = batch["_row"].to_numpy(), batch["doc_id"].fill_null(NO_ID).to_numpy()
-            for first, some in text_slices(batch["text"]):
+            rows, ids = batch["_row"].to_numpy(), batch["own"].field("doc_id").cast(pa.int64()).fill_null(NO_ID).to_numpy()
+            for first, some in text_slices(batch["own"].field("text")):
                 words = Words(some)
                 hits = words.marked(batch["spans"].slice(first, len(some))) if "spans" in batch.schema.names else None
                 hashes, ranks, at, known = search.entries(words, window, ids[first:], hits)
@@ -192,13 +191,13 @@ def _searched(texts: DataFrame, search: Search, buckets: int, window: int) -> Da
     def columns(schema: pa.Schema) -> str:
         return ", ".join(f"{f.name} {({pa.int64(): 'long', pa.int32(): 'int'}).get(f.type, 'binary')}" for f in schema)
 
-    found = texts.mapInArrow(send, columns(_ENTRIES)).groupBy("bucket").applyInArrow(meet, columns(_FOUND))
-    return stored(found.groupBy("documents").applyInArrow(spans, "_row long, spans binary"), "passages")
+    found = docs.mapInArrow(send, columns(_ENTRIES)).groupBy("bucket").applyInArrow(meet, columns(_FOUND))
+    return found.groupBy("documents").applyInArrow(spans, "_row long, spans binary")
 
 
-def _with_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
-    size = spans.agg(F.coalesce(F.sum(F.octet_length("spans") + 16), F.lit(0))).first()[0]
-    return docs.join(F.broadcast(spans) if size <= SPREAD_BYTES else spans, "_row", "left")
+def _with_spans(docs: DataFrame, spans: DataFrame, how: str) -> DataFrame:
+    """Documents are dealt by _row and not sorted: only the findings of a part have to fit into memory."""
+    return docs.join(spans.hint("shuffle_hash"), "_row", how)
 
 
 def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
@@ -209,11 +208,12 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     text has no words. Rows that share a doc_id are one document, and rows without one come after all others. All columns
     are kept; own columns of the three names are replaced. `docs` has to be a stored table."""
     docs = numbered(enclosed(docs.drop("n_words", "n_removed", "kept_text")))
-    texts = docs.select("_row", F.col("own.doc_id").cast("long").alias("doc_id"), "own.text")
-    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("own.text")), F.lit(0))).first()[0]
     buckets = size // BUCKET_BYTES + 1
-    hits = _searched(texts, BLOCK_SEARCH, buckets, window)
-    repeats = _searched(_with_spans(texts, hits).where("spans IS NOT NULL"), WINDOW_SEARCH, buckets, window)
+    probed = docs.select("_row", F.struct("own.doc_id", "own.text").alias("own"))
+    hits = stored(_searched(probed, BLOCK_SEARCH, buckets, window), "passages")
+    # Both joins take the documents as they are, so that Spark deals them once.
+    repeats = _searched(_with_spans(docs, hits, "inner"), WINDOW_SEARCH, buckets, window)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,7 +232,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
                     ["own", "n_words", "n_removed", "kept_text"])
 
     added = StructType().add("own", docs.schema["own"].dataType).add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
-    return _with_spans(docs, repeats).mapInArrow(keep, added).select("own.*", "n_words", "n_removed", "kept_text")
+    return _with_spans(docs, repeats, "left").mapInArrow(keep, added).select("own.*", "n_words", "n_removed", "kept_text")
 
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:

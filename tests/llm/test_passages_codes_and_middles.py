@@ -66,13 +66,6 @@ def test_repeats_are_removed_as_by_comparing_all_windows(passages, monkeypatch,
     assert {i: sorted(v) for i, v in found.items()} == plain_removal(rows)
 
 
-def test_large_findings_are_joined_by_a_shuffle(passages, monkeypatch):
-    docs, rows = passages
-    monkeypatch.setattr(repeated_passages, "SPREAD_BYTES", 0)
-    total = repeated_passages.remove_repeats(docs).agg(F.sum("n_removed")).first()[0]
-    assert total == sum(n for v in plain_removal(rows).values() for _, n, _ in v)
-
-
 def test_texts_without_ids_come_last(spark):
     text = " ".join(map(str, range(15)))
     docs = stored(spark.createDataFrame([(None, text), (7, text)], "doc_id long, text string"), "passages-null")
