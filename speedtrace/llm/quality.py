@@ -2,16 +2,16 @@
 
 A classifier learned from labels gives each document its evidence: how much more often the most telling trait of its
 text occurs in bad documents than in good ones. Sites give the prior: the share of bad documents of a host, and of each
-path on it, counted over the whole corpus. Sparse paths shrink towards their host and sparse hosts towards all
+path on it, counted over the other documents of the whole corpus. Sparse paths shrink towards their host and sparse hosts towards all
 documents, by as much as hosts or paths differ from one another. Evidence and prior make the posterior.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +28,8 @@ TELLING = 0.9
 MAX_TRAITS = 20_000
 TARGETS = ("low", "toxic")
 REJECT_FROM = 0.5
+NO_TRAIT = -1000.0  # stands for the odds of a text without telling traits until they are known
+KNOWN_WORDS = 100_000
 SLICE_BYTES = 4_000_000
 _LETTERS = re.compile(r"[^\W\d_]+")
 _CAPITALS = re.compile(r"[^\W\d_a-z]+")
@@ -79,13 +81,14 @@ def learn_traits(labelled: DataFrame) -> dict[str, dict[str, float]]:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(least, pa.int64())], [*batch.schema.names, "least"])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        traits_of = lru_cache(200_000)(word_traits)
         for batch in batches:
             many = {key: Counter() for key in ("all", *TARGETS)}
             bad = {t: batch[t].to_numpy(zero_copy_only=False) for t in TARGETS}
             for at, words, codes, offsets, repeats in _documents(batch["text"]):
+                recurring = {c: word_traits(words[c]) for c in np.flatnonzero(np.bincount(codes, minlength=len(words)) > 2).tolist()}
                 for i, repeat in enumerate(repeats):
-                    traits = set().union(*(traits_of(words[c]) for c in np.unique(codes[offsets[i] : offsets[i + 1]])), repeat, ("any",))
+                    own = np.unique(codes[offsets[i] : offsets[i + 1]]).tolist()
+                    traits = set().union(*(recurring.get(c) or word_traits(words[c]) for c in own), repeat, ("any",))
                     many["all"].update(traits)
                     for t in TARGETS:
                         if bad[t][at + i]:
@@ -94,8 +97,9 @@ def learn_traits(labelled: DataFrame) -> dict[str, dict[str, float]]:
             yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), *(pa.array([c[n] for n in names], pa.int64()) for c in many.values())],
                                              ["trait", *many])
 
-    counts = (labelled.select("text", *TARGETS).mapInArrow(first_shingles, "text string, low boolean, toxic boolean, least long")
-              .dropDuplicates(["least"]).mapInArrow(count, "trait string, all long, low long, toxic long")
+    distinct = stored(labelled.select("text", *TARGETS).mapInArrow(first_shingles, "text string, low boolean, toxic boolean, least long")
+                      .dropDuplicates(["least"]).drop("least"), "distinct-labelled")
+    counts = (distinct.mapInArrow(count, "trait string, all long, low long, toxic long")
               .groupBy("trait").agg(*(F.sum(c).alias(c) for c in ("all", *TARGETS))))
     counts = stored(counts.where(F.col("all") >= MIN_DOCS), "traits")
     total = counts.where("trait = 'any'").first()
@@ -109,7 +113,15 @@ def learn_traits(labelled: DataFrame) -> dict[str, dict[str, float]]:
             "odds", F.log((F.col(target) + 0.5) / (bad + 1)) - F.log((F.col("all") - F.col(target) + 0.5) / (good + 1)))
         best = telling.orderBy(F.desc("odds"), F.desc("all"), "trait").limit(MAX_TRAITS).collect()
         learned[target] = {r["trait"]: r["odds"] for r in best}
-        learned[target][""] = -2.0 if learned[target] else 0.0
+        learned[target][""] = NO_TRAIT if learned[target] else 0.0
+    # What it says that a text has no telling trait follows from how many good and bad texts have none.
+    found = weigh(distinct, learned)
+    for target in TARGETS:
+        if learned[target][""] == NO_TRAIT:
+            none = F.col(f"{target}_odds") == NO_TRAIT
+            bad, good, bad_none, good_none = found.agg(*(F.count_if(c) for c in (
+                F.col(target), ~F.col(target), F.col(target) & none, ~F.col(target) & none))).first()
+            learned[target][""] = math.log((bad_none + 0.5) / (bad + 1)) - math.log((good_none + 0.5) / (good + 1))
     return learned
 
 
@@ -121,14 +133,23 @@ def weigh(docs: DataFrame, learned: dict[str, dict[str, float]]) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         odds_of = [model.value[t] for t in TARGETS]
 
-        @lru_cache(200_000)
-        def of_word(word: str) -> tuple[float, ...]:
-            traits = word_traits(word)
-            return tuple(max((odds[t] for t in traits if t in odds), default=odds[""]) for odds in odds_of)
+        known: dict[str, tuple[float, ...]] = {}
+
+        def of_words(words: list[str], recurs: np.ndarray) -> Iterator[tuple[float, ...]]:
+            """The odds of each word; those that recur are remembered, up to a number."""
+            if len(known) > KNOWN_WORDS:
+                known.clear()
+            for word, often in zip(words, recurs.tolist()):
+                if (odds := known.get(word)) is None:
+                    traits = word_traits(word)
+                    odds = tuple(max((odds[t] for t in traits if t in odds), default=odds[""]) for odds in odds_of)
+                    if often:
+                        known[word] = odds
+                yield odds
 
         for batch in batches:
             for at, words, codes, offsets, repeats in _documents(batch["text"]):
-                by_word = np.array([of_word(w) for w in words] + [[o[""] for o in odds_of]])
+                by_word = np.array([*of_words(words, np.bincount(codes, minlength=len(words)) > 1), [o[""] for o in odds_of]])
                 best = np.maximum.reduceat(by_word[np.append(codes, len(words))], offsets[:-1])
                 best[np.diff(offsets) == 0] = by_word[-1]
                 own = np.array([[max(odds.get(r, odds[""]) for r in pair) for odds in odds_of] for pair in repeats])
@@ -160,22 +181,31 @@ def _strength(groups: DataFrame, share: str, above: str) -> float:
     return max(1.0, 1 / between - 1)
 
 
-def site_priors(evidence: DataFrame, base: dict[str, float]) -> DataFrame:
-    """(host, path, low_prior, toxic_prior): shares of bad documents, each level shrunk towards the one above."""
-    chances = [_probability(F.col(f"{t}_odds") + _log_odds(F.lit(base[t]))).alias(t) for t in TARGETS]
-    paths = stored(evidence.select("host", "path", *chances).groupBy("host", "path").agg(
+def own_chance(target: str, base: dict[str, float]) -> Column:
+    """How likely a document is bad by its own evidence and the overall share alone."""
+    return _probability(F.col(f"{target}_odds") + _log_odds(F.lit(base[target])))
+
+
+def site_priors(evidence: DataFrame, base: dict[str, float]) -> tuple[DataFrame, dict[str, Column]]:
+    """A row per host and path, and for rows joined with it the share of bad documents to expect at each document's site.
+
+    Paths are shrunk towards their host and hosts towards all documents. A document's own evidence doesn't count for what
+    is expected of it: it is taken out of the sums of its path and host."""
+    paths = stored(evidence.select("host", "path", *(own_chance(t, base).alias(t) for t in TARGETS)).groupBy("host", "path").agg(
         F.count("*").alias("docs"), *(F.sum(t).alias(t) for t in TARGETS)), "paths")
     hosts = paths.groupBy("host").agg(*(F.sum(c).alias(c) for c in ("docs", *TARGETS)))
     total = hosts.agg(*(F.sum(c).alias(c) for c in ("docs", *TARGETS))).first()
+    above, of_host = {t: (total[t] or 0.0) / (total["docs"] or 1) for t in TARGETS}, {}
     for t in TARGETS:
-        hosts = hosts.withColumn("above", F.lit((total[t] or 0.0) / (total["docs"] or 1)))
-        weight = _strength(hosts, t, "above")
-        hosts = hosts.withColumn(f"{t}_host", (F.col(t) + weight * F.col("above")) / (F.col("docs") + weight))
-    paths = paths.join(hosts.select("host", *(f"{t}_host" for t in TARGETS)), "host")
+        of_host[t] = _strength(hosts.withColumn("above", F.lit(above[t])), t, "above")
+        hosts = hosts.withColumn(f"{t}_host", (F.col(t) + of_host[t] * above[t]) / (F.col("docs") + of_host[t]))
+    sites = paths.join(hosts.select("host", F.col("docs").alias("host_docs"), *(F.col(t).alias(f"host_{t}") for t in TARGETS), *(f"{t}_host" for t in TARGETS)), "host")
+    priors = {}
     for t in TARGETS:
-        weight = _strength(paths, t, f"{t}_host")
-        paths = paths.withColumn(f"{t}_prior", (F.col(t) + weight * F.col(f"{t}_host")) / (F.col("docs") + weight))
-    return paths.select("host", "path", *(f"{t}_prior" for t in TARGETS))
+        of_path, own = _strength(sites, t, f"{t}_host"), own_chance(t, base)
+        host = (F.col(f"host_{t}") - own + of_host[t] * above[t]) / (F.col("host_docs") - 1 + of_host[t])
+        priors[t] = (F.col(t) - own + of_path * host) / (F.col("docs") - 1 + of_path)
+    return sites.drop(*(f"{t}_host" for t in TARGETS)), priors
 
 
 def assess(docs: DataFrame, labels: DataFrame, host: Column, path: Column, sample_docs: int = SAMPLE_DOCS) -> DataFrame:
@@ -193,11 +223,10 @@ def assess(docs: DataFrame, labels: DataFrame, host: Column, path: Column, sampl
     labelled = stored(labelled.select("text", "low", "toxic"), "labelled")
     rates = labelled.agg(*(F.avg(F.col(t).cast("int")).alias(t) for t in TARGETS)).first()
     evidence = stored(weigh(docs, learn_traits(labelled)), "evidence")
-    priors = site_priors(evidence, {t: rates[t] or 0.0 for t in TARGETS})
-    scored = evidence.join(priors, ["host", "path"])
-    chances = {t: _probability(F.col(f"{t}_odds") + _log_odds(F.col(f"{t}_prior"))) for t in TARGETS}
+    sites, priors = site_priors(evidence, {t: rates[t] or 0.0 for t in TARGETS})
+    chances = {t: _probability(F.col(f"{t}_odds") + _log_odds(priors[t])) for t in TARGETS}
     names = [c for c in evidence.columns if not c.endswith("_odds")]
-    return scored.select(*names, *(p.alias(t) for t, p in chances.items())).withColumn(
+    return evidence.join(sites, ["host", "path"]).select(*(evidence[f"`{c}`"] for c in names), *(p.alias(t) for t, p in chances.items())).withColumn(
         "kept", (F.col("low") < REJECT_FROM) & (F.col("toxic") < REJECT_FROM))
 
 

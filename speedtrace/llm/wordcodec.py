@@ -19,7 +19,7 @@ from speedtrace.llm.shingles import text_slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SPECIAL_TEXT = "<|endoftext|>"
-MEMO_BYTES = 32_000_000
+MEMO_BYTES = 64_000_000
 WORD_BYTES = 200  # what a remembered word takes besides its letters
 RUN_WORDS = 200
 

@@ -261,6 +261,33 @@ def test_page_text_after_drawings_and_in_formulas(spark):
     assert texts_of(spark, [(None, row) for row in rows]) == [*["One two"] * 5, "If x = 12 then", "One two", "One two"]
 
 
+def test_a_document_is_expected_to_be_like_the_others_of_its_site(spark):
+    """The priors equal those worked out for each document from the rows of all others."""
+    rng = random.Random(11)
+    rows = [(i, f"h{rng.randint(0, 3)}", f"p{rng.randint(0, 2)}", rng.uniform(-4, 4), rng.uniform(-4, 4)) for i in range(60)] + [(60, "alone", "p0", 9.0, 9.0)]
+    evidence = spark.createDataFrame(rows, "doc_id int, host string, path string, low_odds double, toxic_odds double")
+    sites, priors = quality.site_priors(evidence, {"low": 0.3, "toxic": 0.1})
+    found = {r["doc_id"]: r["prior"] for r in evidence.join(sites, ["host", "path"]).select("doc_id", priors["low"].alias("prior")).collect()}
+
+    chance = {r[0]: 1 / (1 + np.exp(-r[3] - np.log(0.3 / 0.7))) for r in rows}
+    above = np.mean(list(chance.values()))
+
+    def strength(groups):
+        """Groups are (chances, expected share)."""
+        spread = sum(len(c) * (np.mean(c) - m) ** 2 for c, m in groups) - sum(m * (1 - m) for _, m in groups)
+        return max(1.0, 1 / max(spread / sum(len(c) * m * (1 - m) for c, m in groups), 1e-4) - 1)
+
+    hosts = {h: [chance[r[0]] for r in rows if r[1] == h] for h in {r[1] for r in rows}}
+    of_host = strength([(c, above) for c in hosts.values()])
+    of_path = strength([([chance[r[0]] for r in rows if r[1:3] == site], (sum(hosts[site[0]]) + of_host * above) / (len(hosts[site[0]]) + of_host))
+                        for site in {r[1:3] for r in rows}])
+    for i, host, path, *_ in rows:
+        near, close = ([chance[r[0]] for r in rows if r[0] != i and r[1] == host and (r[2] == path or not same)] for same in (False, True))
+        expected = (sum(near) + of_host * above) / (len(near) + of_host)
+        assert found[i] == pytest.approx((sum(close) + of_path * expected) / (len(close) + of_path))
+    assert found[60] == pytest.approx(above)
+
+
 def test_own_columns_keep_their_values(spark, docs):
     """Whatever names the steps of an operator use, a table's own columns of such names come out unchanged."""
     names = ["_row", "_length", "_part", "_number", "_before", "_check", "_body", "_claim", "_best", "_salt", "_rows", "_host", "_path", "_templates", "_known",
