@@ -156,6 +156,7 @@ def token_pieces(docs: DataFrame, tokenizer: str | None = None, capacity: int =
                     [*others.take(pa.array(doc + at)).columns, pa.array(piece.astype(np.int32)), pa.array(starts),
                      pa.array(ends - starts), pa.array(crcs, pa.int64())],
                     [*others.schema.names, "piece", "start", "length", "ids_crc32"])
+        codec.forget()
 
     columns = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in kept)
     return docs.mapInArrow(cut, f"{columns}piece int, start long, length long, ids_crc32 long")

@@ -67,6 +67,7 @@ def _documents(texts: pa.Array) -> Iterator[tuple[int, list[str], np.ndarray, np
                    for n, k, a in zip(sizes.tolist(), kinds.tolist(), np.diff(again).tolist())]
         yield at, coded.dictionary.to_pylist(), codes, offsets, repeats
         at = to
+    pa.default_memory_pool().release_unused()
 
 
 def learn_traits(labelled: DataFrame) -> dict[str, dict[str, float]]:

@@ -19,7 +19,7 @@ from speedtrace.llm.shingles import text_slices
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 SPECIAL_TEXT = "<|endoftext|>"
-MEMO_BYTES = 64_000_000
+MEMO_BYTES = 32_000_000
 WORD_BYTES = 200  # what a remembered word takes besides its letters
 RUN_WORDS = 200
 
@@ -90,9 +90,9 @@ class WordCodec:
     def __init__(self, encode: EncodeTexts, memo_bytes: int = MEMO_BYTES):
         self.encode_texts = encode
         self.memo_bytes = memo_bytes
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
         self.memo: dict[str, int] = {}
         self.held = 0
         self.known = self.used = 0
@@ -147,7 +147,7 @@ class WordCodec:
         ids = self.flat[np.repeat(self.starts[slots] - (ends - sizes), sizes) + np.arange(ends[-1])]
         self.known, self.used = kept
         if self.held > self.memo_bytes:
-            self._forget()
+            self.forget()
         if len(whole):
             parts = np.split(ids, offsets[1:-1])
             own, sizes = self.encode_texts(texts.take(pa.array(whole)).to_pylist())
