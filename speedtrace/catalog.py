@@ -13,6 +13,7 @@ SERVICE_FILES = "service_files"
 PAGE_REPORTS = "page_reports"
 TEST_PLANS = "test_plans"
 CHANNEL_TAGS = "channel_tags"
+PLAN_TARGETS = "plan_targets"
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:

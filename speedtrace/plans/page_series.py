@@ -91,3 +91,25 @@ def dedupe_messages(records: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copies"))
     return agg.select("_first.partition", "_first.offset", "_first.broker_time",
                       F.make_valid_utf8(F.col("value").cast("string")).alias("value"), "copies")
+
+
+def series_cost_by_tag(records: DataFrame) -> DataFrame:
+    """Series that the store would save without a tag (``drop``), or without the query strings of page URLs (``drop_query``).
+
+    A changed series costs nothing if it becomes equal to another changed one or to a series that stays as it is."""
+    series = keyed_point_rows(records).select("name", F.col("tag_key").alias("k")).distinct()
+    entry, url = F.col("e"), F.substring_index("e.value", "?", 1)
+    without = F.to_json(F.filter("entries", lambda x: x["key"] != entry["key"]))
+    shortened = F.to_json(F.transform("entries", lambda x: F.when(x["key"] == "url", F.struct(x["key"].alias("key"), url.alias("value"))).otherwise(x)))
+    # Tag sets have several series each, so they are changed once and then joined with their names.
+    tag_sets = series.select("k").distinct().withColumn("entries", _entries()).select("k", "entries", F.explode("entries").alias("e"))
+    drop = tag_sets.select("k", F.col("e.key").alias("tag_key"), F.lit("drop").alias("change"), F.col("e.value").alias("value"), without.alias("new"))
+    cut = tag_sets.where("e.key = 'url'").select("k", F.col("e.key").alias("tag_key"), F.lit("drop_query").alias("change"), F.col("e.value").alias("value"),
+                                                 F.when(F.contains(F.col("e.value"), F.lit("?")), shortened).alias("new"))
+    changed = series.join(drop.union(cut), "k")
+    left = changed.where("new IS NOT NULL").select("tag_key", "change", "name", F.col("new").alias("k")).distinct() \
+        .join(series, ["name", "k"], "left_anti").groupBy("tag_key", "change").agg(F.count(F.lit(1)).alias("left"))
+    carried = changed.groupBy("tag_key", "change", "value").agg(F.count(F.lit(1)).alias("series"), F.count("new").alias("changed")) \
+        .groupBy("tag_key", "change").agg(F.count(F.lit(1)).alias("tag_values"), F.sum("series").alias("series"), F.sum("changed").alias("changed"))
+    return carried.join(left, ["tag_key", "change"], "left").select(
+        "tag_key", "change", "tag_values", "series", (F.col("changed") - F.coalesce("left", F.lit(0))).alias("saved"))
