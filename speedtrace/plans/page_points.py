@@ -176,16 +176,28 @@ def page_message_rejects(records: DataFrame) -> DataFrame:
     return rejects.dropDuplicates(["topic", "partition", "offset"])
 
 
+def _metric_names(group: Column) -> Column:
+    """The names that a metric group of a report gives to points."""
+    return F.coalesce(F.array_except(F.map_keys(group), F.array(*map(F.lit, EXCLUDED_METRICS))), F.array().cast("array<string>"))
+
+
+def report_series(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per admitted report, for counting what it writes without building its points.
+
+    ``tag_key`` spells the tag map that all its points share, ``names`` are their distinct names in order, ``points`` is their number."""
+    reports = page_reports_from_messages(records).where(strict_long(F.col("f")["timestamp"]).isNotNull())
+    groups = [_metric_names(F.col(g)) for g in METRIC_GROUPS]
+    own = F.array(*map(F.lit, TOP_METRICS), F.concat(F.lit("resultLink_"), F.coalesce(F.col("f")["runId"], F.lit("0"))))
+    return reports.select(*keep, tag_set_key(page_tags(reports)).alias("tag_key"), F.array_sort(F.array_distinct(F.concat(*groups, own))).alias("names"),
+                          sum((F.size(g) for g in groups), F.size(own)).alias("points"))
+
+
 def points_by_partition(records: DataFrame) -> DataFrame:
     """Per topic, partition and hour of broker time: distinct records, the points they give, and those rejected.
 
     Points are counted from the fields of each report, without building them."""
-    def fields(group: str) -> Column:
-        names = F.array_except(F.map_keys(F.col("_groups")[group]), F.array(*map(F.lit, EXCLUDED_METRICS)))
-        return F.size(F.coalesce(names, F.array().cast("array<string>")))
-
     points = F.when(strict_long(F.col("f")["timestamp"]).isNotNull(),
-                    sum((fields(g) for g in METRIC_GROUPS), F.lit(len(TOP_METRICS) + 1)))
+                    sum((F.size(_metric_names(F.col("_groups")[g])) for g in METRIC_GROUPS), F.lit(len(TOP_METRICS) + 1)))
     each = _parsed_messages(records).select(
         "topic", "partition", "offset", F.date_trunc("hour", "broker_time").alias("hour"), points.alias("points"))
     distinct = each.groupBy("topic", "partition", "offset").agg(

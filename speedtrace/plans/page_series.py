@@ -12,7 +12,7 @@ from pyspark.sql.window import Window
 from speedtrace.functions.json import json_variant_map
 from speedtrace.functions.numbers import epoch_timestamp, strict_long
 from speedtrace.functions.urls import series_key
-from speedtrace.plans.page_points import METRIC_GROUPS, keyed_point_rows, page_reports_from_messages, tags_from_key
+from speedtrace.plans.page_points import METRIC_GROUPS, keyed_point_rows, page_reports_from_messages, report_series, tags_from_key
 
 
 def _entries(key: str = "k"):
@@ -40,16 +40,14 @@ def series_cardinality_approx(records: DataFrame, rsd: float = 0.01) -> DataFram
 def tag_value_catalog(records: DataFrame) -> DataFrame:
     """Every tag key and value with the points, reports and series that carry it.
 
-    All points of one record share its tag map, so the work is done per
-    record and per distinct series rather than per point."""
-    pts = keyed_point_rows(records, keep=("partition", "offset")).select("partition", "offset", "name", F.col("tag_key").alias("k"))
-    per_record = pts.groupBy("partition", "offset", "k").agg(F.count(F.lit(1)).alias("n"))
-    by_tag = per_record.select("partition", "offset", "n", F.explode(_entries()).alias("e")).groupBy(
+    All points of one record share its tag map, so the work is done per record and per tag map, not per point."""
+    reports = report_series(records, keep=("partition", "offset")).withColumnRenamed("tag_key", "k")
+    by_tag = reports.select("partition", "offset", "points", F.explode(_entries()).alias("e")).groupBy(
         F.col("e.key").alias("tag_key"), F.col("e.value").alias("tag_value")).agg(
-        F.sum("n").alias("points"), F.count_distinct("partition", "offset").alias("reports"))
-    series = pts.select("name", "k").distinct() \
-        .select(F.explode(_entries()).alias("e")).groupBy(
-        F.col("e.key").alias("tag_key"), F.col("e.value").alias("tag_value")).agg(F.count(F.lit(1)).alias("series"))
+        F.sum("points").alias("points"), F.count_distinct("partition", "offset").alias("reports"))
+    names = reports.select("k", "names").distinct().select("k", F.explode("names").alias("name")).distinct().groupBy("k").agg(F.count(F.lit(1)).alias("series"))
+    series = names.select("series", F.explode(_entries()).alias("e")).groupBy(
+        F.col("e.key").alias("tag_key"), F.col("e.value").alias("tag_value")).agg(F.sum("series").alias("series"))
     return by_tag.join(series, ["tag_key", "tag_value"], "left").select(
         "tag_key", "tag_value", "points", "reports", F.coalesce("series", F.lit(0)).cast("bigint").alias("series"))
 
