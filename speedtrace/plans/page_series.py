@@ -13,6 +13,7 @@ from speedtrace.functions.json import json_variant_map
 from speedtrace.functions.numbers import epoch_timestamp, strict_long
 from speedtrace.functions.urls import series_key
 from speedtrace.plans.page_points import METRIC_GROUPS, keyed_point_rows, page_reports_from_messages, report_series, tags_from_key
+from speedtrace.session import stored
 
 
 def _entries(key: str = "k"):
@@ -94,20 +95,30 @@ def dedupe_messages(records: DataFrame) -> DataFrame:
 def series_cost_by_tag(records: DataFrame) -> DataFrame:
     """Series that the store would save without a tag (``drop``), or without the query strings of page URLs (``drop_query``).
 
-    A changed series costs nothing if it becomes equal to another changed one or to a series that stays as it is."""
-    series = keyed_point_rows(records).select("name", F.col("tag_key").alias("k")).distinct()
-    entry, url = F.col("e"), F.substring_index("e.value", "?", 1)
-    without = F.to_json(F.filter("entries", lambda x: x["key"] != entry["key"]))
-    shortened = F.to_json(F.transform("entries", lambda x: F.when(x["key"] == "url", F.struct(x["key"].alias("key"), url.alias("value"))).otherwise(x)))
-    # Tag sets have several series each, so they are changed once and then joined with their names.
-    tag_sets = series.select("k").distinct().withColumn("entries", _entries()).select("k", "entries", F.explode("entries").alias("e"))
-    drop = tag_sets.select("k", F.col("e.key").alias("tag_key"), F.lit("drop").alias("change"), F.col("e.value").alias("value"), without.alias("new"))
-    cut = tag_sets.where("e.key = 'url'").select("k", F.col("e.key").alias("tag_key"), F.lit("drop_query").alias("change"), F.col("e.value").alias("value"),
-                                                 F.when(F.contains(F.col("e.value"), F.lit("?")), shortened).alias("new"))
-    changed = series.join(drop.union(cut), "k")
-    left = changed.where("new IS NOT NULL").select("tag_key", "change", "name", F.col("new").alias("k")).distinct() \
-        .join(series, ["name", "k"], "left_anti").groupBy("tag_key", "change").agg(F.count(F.lit(1)).alias("left"))
-    carried = changed.groupBy("tag_key", "change", "value").agg(F.count(F.lit(1)).alias("series"), F.count("new").alias("changed")) \
-        .groupBy("tag_key", "change").agg(F.count(F.lit(1)).alias("tag_values"), F.sum("series").alias("series"), F.sum("changed").alias("changed"))
-    return carried.join(left, ["tag_key", "change"], "left").select(
-        "tag_key", "change", "tag_values", "series", (F.col("changed") - F.coalesce("left", F.lit(0))).alias("saved"))
+    A changed series costs nothing if it becomes equal to another changed one or to a series that stays as it is. Tag
+    sets are changed once per report and compared by SHA-256, so only short rows are grouped by series."""
+    # Written once, as the optimizer would otherwise parse a tag set anew for each change.
+    reports = stored(report_series(records).select("tag_key", "names").distinct().select("names", _entries("tag_key").alias("entries")), "tag-sets")
+    digest = lambda entries: F.unhex(F.sha2(F.to_json(entries), 256))
+    change = lambda key, kind, entries: F.struct(key.alias("tag_key"), F.lit(kind).alias("change"), digest(entries).alias("tags"))
+    dropped = F.transform("entries", lambda e: change(e["key"], "drop", F.filter("entries", lambda x: x["key"] != e["key"])))
+    shorter = lambda x: F.struct(x["key"].alias("key"), F.when(x["key"] == "url", F.substring_index(x["value"], "?", 1)).otherwise(x["value"]).alias("value"))
+    has_query = F.exists("entries", lambda x: (x["key"] == "url") & F.contains(x["value"], F.lit("?")))
+    cut = F.when(has_query, F.array(change(F.lit("url"), "drop_query", F.transform("entries", shorter))))
+    unchanged = F.array(change(F.lit(None).cast("string"), "none", F.col("entries")))
+    series = reports.select("names", F.concat(unchanged, dropped, F.coalesce(cut, F.array())).alias("changes")) \
+        .select(F.explode("names").alias("name"), "changes").distinct()
+
+    # What each series becomes by each change; a result holds one entry for each change that leads to it.
+    results = series.select("name", F.inline("changes")).groupBy("name", "tags", "tag_key", "change").agg(F.count(F.lit(1)).alias("n")) \
+        .groupBy("name", "tags").agg(F.bool_or(F.col("change") == "none").alias("exists"), F.collect_list(F.struct("tag_key", "change", "n")).alias("from"))
+    drop, query = F.col("change") == "drop", F.col("change") == "drop_query"
+    saved = F.col("n") - F.when(F.col("exists"), 0).otherwise(1)
+    costs = results.select("exists", F.inline("from")).where(F.col("change") != "none").groupBy("tag_key").agg(
+        F.sum(F.when(drop, F.col("n"))).alias("series"), F.sum(F.when(drop, saved)).alias("drop"), F.sum(F.when(query, saved)).alias("query"))
+    values = reports.select(F.inline("entries")).groupBy(F.col("key").alias("tag_key")).agg(F.count_distinct("value").alias("tag_values"))
+    none = F.lit(0).cast("bigint")
+    changes = F.array(F.struct(F.lit("drop").alias("change"), F.col("drop").alias("saved")),
+                      F.when(F.col("tag_key") == "url", F.struct(F.lit("drop_query").alias("change"), F.coalesce("query", none).alias("saved"))))
+    return values.join(costs, "tag_key").select("tag_key", "tag_values", "series", F.explode(F.array_compact(changes)).alias("c")) \
+        .select("tag_key", "c.change", "tag_values", "series", "c.saved")
