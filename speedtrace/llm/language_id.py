@@ -23,7 +23,7 @@ ORDER = 3
 SAMPLE_DOCS = 2000
 UNKNOWN = "und"
 MOST_BITS = 6.0
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 500_000
 _LETTER = np.isin(np.arange(256), [*range(ord("a"), ord("z") + 1), *range(128, 256)])
 
 
@@ -110,12 +110,13 @@ class ContextTrees:
         """The code length of each text in each language, and the number of bytes coded."""
         windows, offsets = letter_windows(texts)
         place = self.place[self._square(windows)]
-        bits = self.bits[place]
+        bits = np.zeros((len(place) + 1, len(self.languages)), np.float32)  # the last row is where empty texts at the end begin
+        np.take(self.bits, place, 0, bits[:-1], "clip")
         new = np.flatnonzero(place == 0)
         if len(new):
             rare, row = np.unique(windows[new], return_inverse=True)
             bits[new] = self.code_lengths(rare)[row]
-        sums = np.add.reduceat(np.concatenate([bits, np.zeros((1, len(self.languages)), np.float32)]), offsets[:-1], dtype=np.float64)
+        sums = np.add.reduceat(bits, offsets[:-1], dtype=np.float64)
         sizes = np.diff(offsets)
         sums[sizes == 0] = 0
         return sums, sizes
@@ -200,9 +201,11 @@ def drop_unidentified(docs: DataFrame) -> DataFrame:
 
     Learns from the language column of docs. Texts without letters go, and so do those that no language codes in fewer
     than 6 bits a byte, more than random letters take."""
-    own = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_own"), "text")
-    found = identify(own, train(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("bits_per_byte") < MOST_BITS))
-    return found.select("_own.*")
+    added = ["lang_pred", "score", "bits_per_byte"]
+    own = {c: f"own column {c}" for c in docs.columns if c.lower() in added}
+    docs = docs.withColumnsRenamed(own)
+    found = identify(docs, train(docs)).where((F.col("lang_pred") != UNKNOWN) & (F.col("bits_per_byte") < MOST_BITS))
+    return found.drop(*added).withColumnsRenamed({new: old for old, new in own.items()})
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -321,3 +321,14 @@ def test_checksums_are_of_little_endian_ids(spark):
     rows = spark.createDataFrame([(1, [5, 70000, 0])], "doc_id long, ids array<int>")
     assert token_files.id_checksums(rows).first()["ids_crc32"] == zlib.crc32(np.array([5, 70000, 0], "<u4").tobytes())
     assert os.path.exists(tokenizer_path())
+
+
+def test_unidentified_texts_go_and_own_columns_stay(spark):
+    # Made-up words of two languages; the own column Score shares its name with one that the step adds for a while.
+    texts = {"aa": "the house and the garden of the other brother", "bb": "der garten und das haus von dem anderen bruder"}
+    rows = [(i, f"{texts[lang]} {texts[lang][i % 20:]}", lang, i / 8) for i, lang in enumerate(["aa", "bb"] * 20)]
+    odd = [(100, None, "aa", 1.0), (101, "", "bb", 2.0), (102, "12 34 !?", None, None), (103, texts["aa"], None, None)]
+    docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string, Score double")
+    kept = drop_unidentified(docs)
+    assert kept.schema.simpleString() == docs.schema.simpleString()
+    assert sorted(map(tuple, kept.collect())) == rows + odd[3:]
