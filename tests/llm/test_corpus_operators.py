@@ -329,6 +329,6 @@ def test_unidentified_texts_go_and_own_columns_stay(spark):
     rows = [(i, f"{texts[lang]} {texts[lang][i % 20:]}", lang, i / 8) for i, lang in enumerate(["aa", "bb"] * 20)]
     odd = [(100, None, "aa", 1.0), (101, "", "bb", 2.0), (102, "12 34 !?", None, None), (103, texts["aa"], None, None)]
     docs = spark.createDataFrame(rows + odd, "doc_id long, text string, lang string, Score double")
-    kept = drop_unidentified(docs)
+    kept = language_id.drop_unidentified(docs)
     assert kept.schema.simpleString() == docs.schema.simpleString()
     assert sorted(map(tuple, kept.collect())) == rows + odd[3:]
