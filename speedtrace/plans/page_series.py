@@ -12,7 +12,7 @@ from pyspark.sql.window import Window
 from speedtrace.functions.json import json_variant_map
 from speedtrace.functions.numbers import epoch_timestamp, strict_long
 from speedtrace.functions.urls import series_key
-from speedtrace.plans.page_points import METRIC_GROUPS, keyed_point_rows, page_reports_from_messages, report_series, tags_from_key
+from speedtrace.plans.page_points import METRIC_GROUPS, keyed_point_rows, page_reports_from_messages, report_series
 from speedtrace.session import stored
 
 
@@ -22,11 +22,15 @@ def _entries(key: str = "k"):
 
 def series_cardinality_exact(records: DataFrame) -> DataFrame:
     """Distinct series (name, tag map), distinct tag maps and points per project."""
-    # Exact distinct counts: first reduce to distinct (name, tag set) with counts,
-    # which spreads a hot project over many keys, then count per project.
-    per_series = keyed_point_rows(records).groupBy("name", F.col("tag_key").alias("k")).agg(F.count(F.lit(1)).alias("n"))
-    per_tagset = per_series.groupBy("k").agg(F.count(F.lit(1)).alias("names"), F.sum("n").alias("n"))
-    return per_tagset.groupBy(tags_from_key(F.col("k"))["projectName"].alias("projectName")).agg(
+    # Reports are dealt by their tag set before they are split into names, so that short rows are shuffled and all names
+    # of a tag set are counted where they are. As many more names than reports are held, small partitions are not merged.
+    parts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    reports = report_series(records, keep=(F.col("f")["projectName"].alias("projectName"),)).select(
+        "projectName", F.unhex(F.sha2("tag_key", 256)).alias("tags"), "names", "points").repartition(parts, "tags")
+    named = reports.select("projectName", "tags", "points", F.posexplode("names").alias("at", "name"))
+    per_series = named.groupBy("tags", "projectName", "name").agg(F.sum(F.when(F.col("at") == 0, F.col("points")).otherwise(0)).alias("n"))
+    per_tagset = per_series.groupBy("tags", "projectName").agg(F.count(F.lit(1)).alias("names"), F.sum("n").alias("n"))
+    return per_tagset.groupBy("projectName").agg(
         F.sum("names").alias("series"), F.count(F.lit(1)).alias("tag_sets"), F.sum("n").alias("points"))
 
 
