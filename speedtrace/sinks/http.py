@@ -151,7 +151,7 @@ def register_sinks(spark: SparkSession) -> None:
 
 
 def _write_bodies(rows: DataFrame, folder: str, batch_size: int) -> None:
-    """Append the request bodies to a folder, one a line."""
+    """Append the request bodies to a folder, one a line. Points repeat their tags, so compressed files take a small part of the space."""
 
     def bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = (item for batch in batches for item in batch["item"].to_pylist())
@@ -159,7 +159,7 @@ def _write_bodies(rows: DataFrame, folder: str, batch_size: int) -> None:
             yield pa.RecordBatch.from_pydict({"body": [f"[{','.join(chunk)}]"]})
 
     items = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("item"))
-    items.mapInArrow(bodies, "body string").write.mode("append").text(folder)
+    items.mapInArrow(bodies, "body string").write.mode("append").text(folder, compression="gzip")
 
 
 def _send(rows: DataFrame, sink: str, url: str, batch_size: int, retries: int, **options: str) -> None:

@@ -1,11 +1,13 @@
 """Jobs over large topics shuffle whole reports, not each of their points. All messages are made up for the tests."""
 
 import json
+from pathlib import Path
 
 import pytest
 
-from speedtrace.plans.page_points import point_store_state
+from speedtrace.plans.page_points import page_points, point_store_state
 from speedtrace.plans.page_series import series_cardinality_exact
+from speedtrace.sinks.http import write_points
 from tests.conftest import kafka_rows
 
 
@@ -31,3 +33,10 @@ def test_a_later_report_replaces_only_the_points_it_has(spark):
 def test_series_are_counted_once_over_reports_with_other_metrics(spark):
     reports = [report(performance={"ttfb": 1}), report(performance={"ttfb": 1, "size": 2}), report(tags={"browser": "x"})]
     assert [tuple(r) for r in series_cardinality_exact(kafka_rows(spark, reports)).collect()] == [("shop", 10, 2, 15)]
+
+
+def test_request_bodies_take_a_small_part_of_their_length(spark, scratch):
+    write_points(page_points(kafka_rows(spark, [report(tags={"browser": "firefox"})] * 200)).coalesce(1), f"{scratch}/requests")
+    bodies = [r.value for r in spark.read.text(f"{scratch}/requests").collect()]
+    assert sum(len(json.loads(body)) for body in bodies) == 800
+    assert sum(file.stat().st_size for file in Path(f"{scratch}/requests").glob("part-*")) * 10 < sum(map(len, bodies))
