@@ -96,31 +96,53 @@ def dedupe_messages(records: DataFrame) -> DataFrame:
                       F.make_valid_utf8(F.col("value").cast("string")).alias("value"), "copies")
 
 
+def _name_bits(names: DataFrame) -> DataFrame:
+    """(name, word, bit): each distinct name as one bit of a 64-bit word, so that sets of names are short and quick to merge.
+
+    Metrics share few words. Links, of which every run has its own, are numbered in groups of their hash."""
+    group = F.when(F.col("name").startswith("resultLink_"), F.pmod(F.xxhash64("name"), F.lit(1024)) + 1).otherwise(0)
+    number = F.row_number().over(Window.partitionBy("group").orderBy("name")) - 1
+    return names.distinct().withColumn("group", group).withColumn("number", number).select(
+        "name", (F.col("group") * (1 << 32) + F.floor(F.col("number") / 64)).alias("word"),
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("number") % 64).alias("bit"))
+
+
 def series_cost_by_tag(records: DataFrame) -> DataFrame:
     """Series that the store would save without a tag (``drop``), or without the query strings of page URLs (``drop_query``).
 
-    A changed series costs nothing if it becomes equal to another changed one or to a series that stays as it is. Tag
-    sets are changed once per report and compared by SHA-256, so only short rows are grouped by series."""
-    # Written once, as the optimizer would otherwise parse a tag set anew for each change.
-    reports = stored(report_series(records).select("tag_key", "names").distinct().select("names", _entries("tag_key").alias("entries")), "tag-sets")
-    digest = lambda entries: F.unhex(F.sha2(F.to_json(entries), 256))
-    change = lambda key, kind, entries: F.struct(key.alias("tag_key"), F.lit(kind).alias("change"), digest(entries).alias("tags"))
-    dropped = F.transform("entries", lambda e: change(e["key"], "drop", F.filter("entries", lambda x: x["key"] != e["key"])))
-    shorter = lambda x: F.struct(x["key"].alias("key"), F.when(x["key"] == "url", F.substring_index(x["value"], "?", 1)).otherwise(x["value"]).alias("value"))
-    has_query = F.exists("entries", lambda x: (x["key"] == "url") & F.contains(x["value"], F.lit("?")))
-    cut = F.when(has_query, F.array(change(F.lit("url"), "drop_query", F.transform("entries", shorter))))
-    unchanged = F.array(change(F.lit(None).cast("string"), "none", F.col("entries")))
-    series = reports.select("names", F.concat(unchanged, dropped, F.coalesce(cut, F.array())).alias("changes")) \
-        .select(F.explode("names").alias("name"), "changes").distinct()
-
-    # What each series becomes by each change; a result holds one entry for each change that leads to it.
-    results = series.select("name", F.inline("changes")).groupBy("name", "tags", "tag_key", "change").agg(F.count(F.lit(1)).alias("n")) \
-        .groupBy("name", "tags").agg(F.bool_or(F.col("change") == "none").alias("exists"), F.collect_list(F.struct("tag_key", "change", "n")).alias("from"))
+    A changed series costs nothing if it becomes equal to another changed one or to a series that stays as it is. Tag sets
+    are compared by the exclusive or of their tags' 128-bit hashes, which tells what a set becomes without a tag. The
+    names of a tag set are compared all at once, as bits."""
+    halves = ("a", "b")
+    hashed = lambda key, value: {"a": F.xxhash64(key, value), "b": F.xxhash64(F.lit("b"), value, key)}
+
+    def tag(entry):
+        whole, short = (hashed(entry["key"], value) for value in (entry["value"], F.substring_index(entry["value"], "?", 1)))
+        cut = F.when((entry["key"] == "url") & F.contains(entry["value"], F.lit("?")), F.struct(*(whole[h].bitwiseXOR(short[h]).alias(h) for h in halves)))
+        return F.struct(entry["key"].alias("key"), *(whole[h].alias(h) for h in halves), cut.alias("cut"))
+
+    # Written once, as the optimizer would otherwise parse the reports anew for each use.
+    reports = stored(report_series(records).select("names", F.transform(_entries("tag_key"), tag).alias("tags")).select(
+        "names", "tags", *(F.aggregate(F.col("tags")[h], F.lit(0).cast("bigint"), lambda x, y: x.bitwiseXOR(y)).alias(h) for h in halves)), "tag-sets")
+    names = reports.select(*halves, F.explode("names").alias("name"))
+    series = names.join(_name_bits(names.select("name")), "name").groupBy(*halves, "word").agg(F.bit_or("bit").alias("names"))
+
+    # What each tag set becomes by each change.
+    change = lambda key, kind, by: F.struct(key.alias("tag_key"), F.lit(kind).alias("change"), *(F.col(h).bitwiseXOR(by[h]).alias(f"new_{h}") for h in halves))
+    unchanged = F.struct(F.lit(None).cast("string").alias("tag_key"), F.lit("none").alias("change"), *(F.col(h).alias(f"new_{h}") for h in halves))
+    dropped = F.transform("tags", lambda t: change(t["key"], "drop", t))
+    cut = F.transform(F.filter("tags", lambda t: t["cut"].isNotNull()), lambda t: change(t["key"], "drop_query", t["cut"]))
+    changed = series.join(reports.select(*halves, "tags").dropDuplicates([*halves]), [*halves]) \
+        .select("word", "names", F.inline(F.concat(F.array(unchanged), dropped, cut)))
+    place = ["new_a", "new_b", "word"]
+    results = changed.groupBy(*place, "tag_key", "change").agg(F.sum(F.bit_count("names")).alias("n"), F.bit_or("names").alias("names")) \
+        .groupBy(*place).agg(F.coalesce(F.bit_or(F.when(F.col("change") == "none", F.col("names"))), F.lit(0)).alias("exist"),
+                             F.collect_list(F.struct("tag_key", "change", "n", "names")).alias("from"))
     drop, query = F.col("change") == "drop", F.col("change") == "drop_query"
-    saved = F.col("n") - F.when(F.col("exists"), 0).otherwise(1)
-    costs = results.select("exists", F.inline("from")).where(F.col("change") != "none").groupBy("tag_key").agg(
+    saved = F.col("n") - F.bit_count(F.col("names").bitwiseAND(F.bitwise_not("exist")))
+    costs = results.select("exist", F.inline("from")).where(F.col("change") != "none").groupBy("tag_key").agg(
         F.sum(F.when(drop, F.col("n"))).alias("series"), F.sum(F.when(drop, saved)).alias("drop"), F.sum(F.when(query, saved)).alias("query"))
-    values = reports.select(F.inline("entries")).groupBy(F.col("key").alias("tag_key")).agg(F.count_distinct("value").alias("tag_values"))
+    values = reports.select(F.inline("tags")).select("key", *halves).distinct().groupBy(F.col("key").alias("tag_key")).agg(F.count(F.lit(1)).alias("tag_values"))
     none = F.lit(0).cast("bigint")
     changes = F.array(F.struct(F.lit("drop").alias("change"), F.col("drop").alias("saved")),
                       F.when(F.col("tag_key") == "url", F.struct(F.lit("drop_query").alias("change"), F.coalesce("query", none).alias("saved"))))
