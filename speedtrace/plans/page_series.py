@@ -45,16 +45,17 @@ def series_cardinality_approx(records: DataFrame, rsd: float = 0.01) -> DataFram
 def tag_value_catalog(records: DataFrame) -> DataFrame:
     """Every tag key and value with the points, reports and series that carry it.
 
-    All points of one record share its tag map, so the work is done per record and per tag map, not per point."""
-    reports = report_series(records, keep=("partition", "offset")).withColumnRenamed("tag_key", "k")
-    by_tag = reports.select("partition", "offset", "points", F.explode(_entries()).alias("e")).groupBy(
-        F.col("e.key").alias("tag_key"), F.col("e.value").alias("tag_value")).agg(
-        F.sum("points").alias("points"), F.count_distinct("partition", "offset").alias("reports"))
-    names = reports.select("k", "names").distinct().select("k", F.explode("names").alias("name")).distinct().groupBy("k").agg(F.count(F.lit(1)).alias("series"))
-    series = names.select("series", F.explode(_entries()).alias("e")).groupBy(
-        F.col("e.key").alias("tag_key"), F.col("e.value").alias("tag_value")).agg(F.sum("series").alias("series"))
-    return by_tag.join(series, ["tag_key", "tag_value"], "left").select(
-        "tag_key", "tag_value", "points", "reports", F.coalesce("series", F.lit(0)).cast("bigint").alias("series"))
+    All points of one record share its tag map, so reports are dealt by a digest of it and counted where they arrive.
+    Only then is each tag map split into its tags, once."""
+    # Written once, as the optimizer would otherwise parse the messages anew for each use.
+    parts = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    reports = stored(report_series(records, keep=("partition", "offset")), "tag-sets").withColumn("tags", F.unhex(F.sha2("tag_key", 256))).repartition(parts, "tags")
+    counts = reports.groupBy("tags", "tag_key", "partition", "offset").agg(F.sum("points").alias("points")) \
+        .groupBy("tags", "tag_key").agg(F.sum("points").alias("points"), F.count(F.lit(1)).alias("reports"))
+    series = reports.select("tags", F.explode("names").alias("name")).distinct().groupBy("tags").agg(F.count(F.lit(1)).alias("series"))
+    return counts.join(series, "tags").select("points", "reports", "series", F.explode(_entries("tag_key")).alias("e")) \
+        .groupBy(F.col("e.key").alias("tag_key"), F.col("e.value").alias("tag_value")) \
+        .agg(*(F.sum(c).alias(c) for c in ("points", "reports", "series")))
 
 
 def schema_drift_fields(records: DataFrame) -> DataFrame:
