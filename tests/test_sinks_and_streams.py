@@ -1,4 +1,5 @@
 import glob
+import gzip
 import json
 import os
 
@@ -19,7 +20,7 @@ def test_point_requests_are_chunked(spark, scratch, n, requests):
                                 F.col("id").alias("timestamp"), F.create_map(F.lit("k"), F.lit("v")).alias("tags"),
                                 F.lit(15780000).alias("ttl")).coalesce(1)
     write_points(pts, f"{scratch}/req")
-    bodies = [json.loads(line) for p in glob.glob(f"{scratch}/req/*.txt") for line in open(p)]
+    bodies = [json.loads(line) for p in glob.glob(f"{scratch}/req/*.txt.gz") for line in gzip.open(p)]
     assert len(bodies) == requests
     assert sum(len(b) for b in bodies) == n and all(len(b) <= 1000 for b in bodies)
 
