@@ -63,3 +63,11 @@ def test_session_runs_matches_brute_force(spark):
     got = {(r.testPlanId, r.session_start): (r.session_end, r.reports, r.runs)
            for r in session_runs(df).collect()}
     assert got == _brute_sessions([r for r in rows if r[0] is not None])
+
+
+def test_each_service_file_is_parsed_once_and_tagged_before_it_is_split(spark):
+    files = spark.createDataFrame([("a", " ,\n{\"timestamp\": 1, \"host\": \"h\"},\t"), ("b", "{\"timestamp\": 1} 2")], "path string, content string")
+    points = service_points(files)
+    assert [(p.timestamp, p.tags) for p in points.collect()] == [(1000, {"host": "h"})] * 5
+    plan = points._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1 and plan.index("map_concat") > plan.index("Generate inline")
