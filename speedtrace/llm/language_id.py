@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from speedtrace.llm.shingles import text_slices
 from speedtrace.llm.tables import corpus_table
 
 ORDER = 3
@@ -51,16 +52,6 @@ def letter_windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return windows[inside] if len(texts) > 1 else windows, offsets
 
 
-def _slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    texts = pc.fill_null(texts, "").cast(pa.large_string())
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))
-    at = 0
-    while at < len(texts):
-        to = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + SLICE_BYTES, "right")))
-        yield at, texts.slice(at, to - at)
-        at = to
-
-
 class ContextTrees:
     """The counts of all languages: for each order, windows in ascending order with a count for each language."""
 
@@ -143,7 +134,7 @@ def train(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> ContextTrees:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs = batch["lang"].to_numpy(zero_copy_only=False)
-            for at, texts in _slices(batch["text"]):
+            for at, texts in text_slices(batch["text"], SLICE_BYTES):
                 windows, offsets = letter_windows(texts)
                 names, lang = np.unique(langs[at : at + len(texts)].astype(str), return_inverse=True)
                 keys, counts = np.unique(np.repeat(lang, np.diff(offsets)).astype(np.uint64) << np.uint64(32) | windows, return_counts=True)
@@ -174,7 +165,7 @@ def identify(docs: DataFrame, trees: ContextTrees) -> DataFrame:
         trees = model.value
         labels = np.array([*trees.languages, UNKNOWN], object)
         for batch in batches:
-            for at, texts in _slices(batch["text"]):
+            for at, texts in text_slices(batch["text"], SLICE_BYTES):
                 known = pc.match_substring_regex(texts, r"\p{L}").to_numpy(zero_copy_only=False) & (len(trees.languages) > 0)
                 best, score, per_byte = np.full(len(texts), len(labels) - 1), np.zeros(len(texts)), np.zeros(len(texts))
                 if known.any():

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speedtrace.llm.shingles import shingle_sets
+from speedtrace.llm.shingles import give_back_memory, shingle_sets
 from speedtrace.llm.tables import corpus_table, join_rows, numbered, shielded, stored
 
 SAMPLE_DOCS = 20_000
@@ -67,7 +67,7 @@ def _documents(texts: pa.Array) -> Iterator[tuple[int, list[str], np.ndarray, np
                    for n, k, a in zip(sizes.tolist(), kinds.tolist(), np.diff(again).tolist())]
         yield at, coded.dictionary.to_pylist(), codes, offsets, repeats
         at = to
-    pa.default_memory_pool().release_unused()
+    give_back_memory()
 
 
 def learn_traits(labelled: DataFrame) -> dict[str, dict[str, float]]:

@@ -7,12 +7,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from speedtrace.llm import (
-    bpe, components, exact_dedup, fill_in_middle, language_id, language_model, near_dedup, packing, page_text, quality, repeated_passages, token_files,
+    bpe, components, exact_dedup, fill_in_middle, language_id, language_model, near_dedup, packing, page_text, quality, repeated_passages, shingles, token_files,
     topk_search, vector_codes,
 )
 from speedtrace.llm.tables import numbered, stored
@@ -332,3 +333,14 @@ def test_unidentified_texts_go_and_own_columns_stay(spark):
     kept = language_id.drop_unidentified(docs)
     assert kept.schema.simpleString() == docs.schema.simpleString()
     assert sorted(map(tuple, kept.collect())) == rows + odd[3:]
+
+
+def test_freed_memory_goes_back_to_the_system():
+    def pages():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1])
+
+    held = [np.ones(100_000, np.uint8) for _ in range(1000)]
+    full, held = pages(), held[-1:]  # the last one keeps the allocator from giving back the rest by itself
+    assert len(list(shingles.text_slices(pa.array(["a text"])))) == 1
+    assert (full - pages()) * os.sysconf("SC_PAGE_SIZE") > 80_000_000 and len(held) == 1
